@@ -81,26 +81,31 @@ def strip_and_fold(col: Column) -> Column:
     return F.lower(F.regexp_replace(col, f"^{ws}+|{ws}+$", ""))
 
 
-def sorted_term_counts(tokens: Column) -> Column:
-    """Per-row term counts as ``array<struct<term, count>>``, sorted by term.
-
-    Sorting the tokens and measuring the runs of equal values counts every
-    term of a row in O(L log L) without exploding and re-grouping, so no
-    shuffle is needed to get per-document counts.
-    """
-    s = F.array_sort(tokens)
-    n = F.size(s)
-    starts = F.filter(
+def run_starts(sorted_tokens: Column) -> Column:
+    """1-based positions where a new value starts in a sorted token array."""
+    n = F.size(sorted_tokens)
+    return F.filter(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i <= n) & ((i == 1) | (F.element_at(s, i) != F.element_at(s, i - 1))),
+        lambda i: (i <= n)
+        & ((i == 1) | (F.element_at(sorted_tokens, i) != F.element_at(sorted_tokens, i - 1))),
     )
+
+
+def run_counts(sorted_tokens: Column, starts: Column) -> Column:
+    """``array<struct<term, count>>`` from a sorted array and its run starts.
+
+    Both arguments must be plain column references: Spark evaluates an
+    expression that a lambda refers to once per element, so passing
+    ``array_sort(...)`` here would sort the array again for every term.
+    """
+    n = F.size(sorted_tokens)
     d = F.size(starts)
     return F.transform(
         starts,
         lambda p, k: F.struct(
-            F.element_at(s, p).alias("term"),
-            (
-                F.when(k + 1 < d, F.element_at(starts, k + 2)).otherwise(n + 1) - p
-            ).cast("bigint").alias("count"),
+            F.element_at(sorted_tokens, p).alias("term"),
+            (F.when(k + 1 < d, F.element_at(starts, k + 2)).otherwise(n + 1) - p)
+            .cast("bigint")
+            .alias("count"),
         ),
     )

@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from revlens.functions.text import (
     STOP_WORDS,
     missing_as_token,
-    sorted_term_counts,
+    run_counts,
+    run_starts,
     vocabulary_tokens,
 )
 from revlens.functions.vectors import vector_entries
@@ -52,9 +53,12 @@ def whitespace_tokens(df: DataFrame, text: str, out: str = "words") -> DataFrame
     """Lower-case and split at each whitespace character (Spark ML ``Tokenizer``).
 
     Leading or repeated whitespace gives empty tokens, trailing whitespace
-    none; ``''`` gives ``['']``.  The text must be non-null.
+    none; ``''`` gives ``['']``.  Callers drop null texts first; the
+    tokeniser still sees ``''`` for a null, because filters that Spark
+    infers after an ``explode`` may run it before the null check.
     """
-    return Tokenizer(inputCol=text, outputCol=out).transform(df)
+    safe = df.withColumn("_ws_text", F.coalesce(F.col(text), F.lit("")))
+    return Tokenizer(inputCol="_ws_text", outputCol=out).transform(safe).drop("_ws_text")
 
 
 def hashed_counts(
@@ -155,9 +159,14 @@ def with_vocabulary_tokens(
 def term_count_rows(df: DataFrame, keys: Sequence[str], tokens: str = "tokens") -> DataFrame:
     """(keys, term, count): each row's distinct tokens with their counts.
 
-    Counted inside the row (sort and run lengths), so no shuffle.
+    Counted inside the row (sort, then run lengths), so no shuffle.  The
+    sorted array and its run starts are separate projections so that every
+    step is linear in the row's token count.
     """
-    return df.select(*keys, F.inline(sorted_term_counts(F.col(tokens)))).select(
+    ks = [F.col(k) for k in keys]
+    srt = df.select(*ks, F.array_sort(F.col(tokens)).alias("_sorted"))
+    runs = srt.select(*ks, "_sorted", run_starts(F.col("_sorted")).alias("_starts"))
+    return runs.select(*ks, F.inline(run_counts(F.col("_sorted"), F.col("_starts")))).select(
         *keys, "term", "count"
     )
 

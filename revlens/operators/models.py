@@ -27,7 +27,7 @@ HASHED_MAX_ITER = 50
 RIDGE_C = 1.0
 # Iterations and tolerance that take L-BFGS to the ridge optimum.
 RIDGE_MAX_ITER = 1000
-RIDGE_TOL = 1e-12
+RIDGE_TOL = 1e-10
 
 
 def fit_unregularised(
