@@ -1,15 +1,16 @@
-"""Logistic-regression models of the two pipelines, on Spark ML.
+"""Logistic-regression models of the two pipelines.
 
-* The hashed model is Spark's binary logistic regression with intercept, no
-  penalty and at most 50 L-BFGS iterations.
+* The hashed model is Spark ML's binary logistic regression with intercept,
+  no penalty and at most 50 L-BFGS iterations; each iteration is one
+  distributed tree aggregate of a gradient as wide as the feature space.
 * The ridge model minimises ``½‖w‖² + C·Σ logloss`` with an unpenalised
-  intercept.  Spark minimises ``(1/n)·Σ logloss + (λ/2)‖w‖²``; with
-  ``λ = 1/(C·n)`` and ``standardization=False`` the two objectives have the
-  same minimiser, so the ridge model is Spark's estimator run to convergence.
+  intercept, to its exact optimum.  A first-order solver needs hundreds of
+  passes for that, so it is solved by Newton's method
+  (``revlens.operators.newton``): one pass per step, about ten steps.
 
-Training reads a persisted copy of the features (released afterwards);
-every loss evaluation is one distributed tree aggregate of a gradient as
-wide as the feature space.  Only coefficients reach the driver.
+Training reads a persisted copy of the features (released afterwards).
+Only coefficients, and for Newton steps a Hessian as wide as the feature
+space, reach the driver.
 """
 
 from __future__ import annotations
@@ -20,14 +21,23 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.vectors import vector_entries
+from revlens.operators import newton
+
 HASHED_MAX_ITER = 50
 RIDGE_C = 1.0
-# Iterations and tolerance that take L-BFGS to the ridge optimum.
-RIDGE_MAX_ITER = 1000
+# Newton steps allowed and the relative step size that ends the solve.
+RIDGE_MAX_ITER = 100
 RIDGE_TOL = 1e-10
+# Training rows per task: enough that a task's share of each solver pass
+# outweighs its scheduling, small enough to stay well inside task memory.
+TRAIN_ROWS_PER_TASK = 100_000
+# Newton passes emit one Hessian per task, so their tasks take more rows.
+NEWTON_ROWS_PER_TASK = 1_000_000
 
 
 def fit_unregularised(
@@ -40,9 +50,17 @@ def fit_unregularised(
     return _fit_persisted(lr, train, features, label)
 
 
+@dataclass
+class LinearModel:
+    """Weights and intercept of a linear classifier fitted outside Spark ML."""
+
+    coefficients: DenseVector
+    intercept: float
+
+
 @dataclass
 class RidgeFit:
-    model: LogisticRegressionModel
+    model: LinearModel
     rows: int
     iterations: int
 
@@ -55,48 +73,86 @@ def fit_ridge(
     max_iter: int = RIDGE_MAX_ITER,
     tol: float = RIDGE_TOL,
 ) -> RidgeFit:
-    """Ridge logistic regression with an unpenalised intercept (see module note)."""
-    data = train.select(F.col(features), F.col(label).cast("double").alias(label))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    """Ridge logistic regression with an unpenalised intercept, solved by Newton's method.
+
+    ``max_iter`` caps the Newton steps; the solve stops earlier once the
+    largest step falls below ``tol`` relative to the largest weight.
+    """
+    data, n = training_rows(train, features, label, NEWTON_ROWS_PER_TASK)
     try:
-        n = data.count()
         if n == 0:
             raise ValueError("no training rows")
-        lr = LogisticRegression(
-            featuresCol=features,
-            labelCol=label,
-            family="binomial",
-            regParam=1.0 / (c * n),
-            elasticNetParam=0.0,
-            standardization=False,
-            fitIntercept=True,
-            maxIter=max_iter,
-            tol=tol,
-        )
-        model = lr.fit(data)
-        iterations = int(model.summary.totalIterations)
+        width = int(data.select(features).first()[0].size)
+        rows = newton.sparse_rows(data, features, label).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            res = newton.fit(rows, width, c, max_iter, tol)
+        finally:
+            rows.unpersist()
     finally:
         data.unpersist()
-    return RidgeFit(model, n, iterations)
+    model = LinearModel(Vectors.dense(res.coefficients.tolist()), res.intercept)
+    return RidgeFit(model, n, res.iterations)
 
 
-def _fit_persisted(lr: LogisticRegression, train: DataFrame, features: str, label: str):
+def training_rows(
+    train: DataFrame,
+    features: str,
+    label: str,
+    rows_per_task: int = TRAIN_ROWS_PER_TASK,
+    min_tasks: int = 1,
+) -> tuple[DataFrame, int]:
+    """Persisted (features, label) rows in partitions of about ``rows_per_task`` rows.
+
+    Every solver iteration is one job over these partitions, so a small
+    training set is gathered into few tasks (less scheduling per iteration)
+    while a large one keeps one task per block of rows.  The features are
+    computed once at full parallelism before any gathering.  At least
+    ``min_tasks`` tasks (at most one per core) are kept.
+    """
     data = train.select(F.col(features), F.col(label).cast("double").alias(label))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = data.persist(StorageLevel.MEMORY_AND_DISK)
+    n = staged.count()
+    current = staged.rdd.getNumPartitions()
+    cores = staged.sparkSession.sparkContext.defaultParallelism
+    parts = max(math.ceil(n / rows_per_task), min(current, min_tasks or 1, cores))
+    if parts >= current:
+        return staged, n
+    gathered = staged.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    gathered.count()
+    staged.unpersist()
+    return gathered, n
+
+
+def _fit_persisted(lr: LogisticRegression, train: DataFrame, features: str, label: str):
+    data, _ = training_rows(train, features, label)
     try:
         return lr.fit(data)
     finally:
         data.unpersist()
 
 
-def score(
-    model: LogisticRegressionModel, df: DataFrame, features: str = "features"
-) -> DataFrame:
+def score(model, df: DataFrame, features: str = "features") -> DataFrame:
     """Add ``margin``, ``probability`` (of label 1) and ``prediction`` (1 when margin > 0).
 
-    ``model.transform`` is a narrow map; the vector columns it adds are
-    reduced to scalars and dropped.
+    A Spark ML model scores with its own narrow ``transform``; a
+    ``LinearModel`` takes the dot product of the row's stored vector entries
+    with its weights, JVM-side.  Vector columns added on the way are dropped.
     """
+    if isinstance(model, LinearModel):
+        weights = F.lit([float(v) for v in model.coefficients.toArray()])
+        # The weights are a column, so each lambda call reads them in O(1).
+        dot = F.aggregate(
+            vector_entries(F.col(features)),
+            F.lit(float(model.intercept)),
+            lambda acc, e: acc + F.element_at(F.col("_weights"), e["index"] + 1) * e["value"],
+        )
+        out = df.withColumn("_weights", weights).withColumn("margin", dot).drop("_weights")
+        return out.withColumns(
+            {
+                "probability": 1.0 / (1.0 + F.exp(-F.col("margin"))),
+                "prediction": (F.col("margin") > 0).cast("int"),
+            }
+        )
     m = model.copy()
     m.setFeaturesCol(features)
     m.setRawPredictionCol("_raw").setProbabilityCol("_prob").setPredictionCol("_pred")
@@ -118,7 +174,7 @@ def log_loss_sum(scored: DataFrame, label: str = "label") -> DataFrame:
     return scored.agg(F.sum(loss).alias("loss"))
 
 
-def coefficient_pairs(model: LogisticRegressionModel) -> list[tuple[int, float]]:
+def coefficient_pairs(model) -> list[tuple[int, float]]:
     """Non-zero (index, coefficient) pairs of a fitted model."""
     v = model.coefficients
     if hasattr(v, "indices"):
@@ -126,7 +182,7 @@ def coefficient_pairs(model: LogisticRegressionModel) -> list[tuple[int, float]]
     return [(i, float(x)) for i, x in enumerate(v.toArray()) if x != 0.0]
 
 
-def ridge_objective(loss: float, model: LogisticRegressionModel, c: float = RIDGE_C) -> float:
+def ridge_objective(loss: float, model: LinearModel, c: float = RIDGE_C) -> float:
     """``½‖w‖² + C·loss`` for the given summed log-loss."""
     w = model.coefficients.toArray()
     return 0.5 * float((w * w).sum()) + c * loss

@@ -40,11 +40,11 @@ MISSING_TEXT_TOKEN_SQL = "SELECT _id, Sentiment, coalesce(Review, 'nan') AS Revi
 _TOKENS_SQL = "regexp_extract_all(lower(coalesce(Review, 'nan')), '[\\p{L}\\p{N}_]{2,}')"
 WORD_TOKENS_SQL = f"SELECT _id, Sentiment, {_TOKENS_SQL} AS tokens FROM review_docs"
 STOP_WORD_REMOVAL_SQL = (
-    f"SELECT _id, Sentiment, list_filter({_TOKENS_SQL}, t -> t <> 'english') AS tokens "
+    f"SELECT _id, Sentiment, list_filter({_TOKENS_SQL}, lambda t: t <> 'english') AS tokens "
     "FROM review_docs"
 )
 _TERMS_SQL = f"""
-SELECT _id, unnest(list_filter({_TOKENS_SQL}, t -> t <> 'english')) AS term FROM review_docs
+SELECT _id, unnest(list_filter({_TOKENS_SQL}, lambda t: t <> 'english')) AS term FROM review_docs
 """
 TOP_K_VOCABULARY_SQL = f"""
 WITH c AS (

@@ -144,7 +144,7 @@ FROM c
 # Word tokens: lower-cased runs of two or more Unicode letters, digits or
 # underscores; the stop word 'english' removed.
 _WORDS_SQL = (
-    "list_filter(regexp_extract_all(lower({c}), '[\\p{{L}}\\p{{N}}_]{{2,}}'), t -> t <> 'english')"
+    "list_filter(regexp_extract_all(lower({c}), '[\\p{{L}}\\p{{N}}_]{{2,}}'), lambda t: t <> 'english')"
 )
 VOCABULARY_BY_CLASS_SQL = f"""
 WITH t AS (
