@@ -41,3 +41,26 @@ def test_ridge_fit_reaches_the_optimum(spark):
     margins = np.array([r["margin"] for r in scored])
     assert np.allclose(margins, x @ got + fit.model.intercept, atol=1e-9)
     assert all(r["prediction"] == int(r["margin"] > 0) for r in scored)
+
+
+def test_ridge_fit_on_sparse_rows_with_empty_rows(spark):
+    rng = np.random.default_rng(2)
+    n, d = 300, 12
+    x = np.zeros((n, d))
+    for i in range(n):
+        if i % 10 == 0:
+            continue  # an all-zero row, as a text with no vocabulary term gives
+        cols = rng.choice(d, size=rng.integers(1, 5), replace=False)
+        x[i, cols] = rng.random(cols.size)
+        x[i] /= np.linalg.norm(x[i])
+    y = (rng.random(n) < 0.4).astype(float)
+    rows = []
+    for i in range(n):
+        nz = np.nonzero(x[i])[0]
+        rows.append((Vectors.sparse(d, nz.tolist(), x[i, nz].tolist()), float(y[i])))
+    df = spark.createDataFrame(rows, ["features", "label"]).repartition(4)
+    fit = fit_ridge(df, "features", "label")
+    w, b = newton_ridge(x, y)
+    assert np.allclose(fit.model.coefficients.toArray(), w, atol=1e-8)
+    assert abs(fit.model.intercept - b) < 1e-8
+    assert fit.rows == n
