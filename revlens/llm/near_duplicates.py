@@ -8,8 +8,10 @@ shingle.  The matrix holds, for each shingle, the groups that contain it.
    of each in one fixed order of all shingles, so only those enter the matrix.
    Common shingles come last in that order, so boilerplate routes nothing.
 2. Bound: a text can only match inside a group if enough of its shingles occur
-   in the group's union.
-3. Open: only for texts that pass, the group's members are compared exactly.
+   in the group's union.  Texts and unions are first compared as small bitmaps:
+   a bit that only the text has is a shingle that the union lacks.
+3. Open: only groups that may hold a match are read as whole sets, and their
+   members compared exactly.
 
 No pair is lost, whatever groups or order are chosen; they only decide the
 work.  What leaves a comparison are links that join components, not all pairs.
@@ -106,8 +108,34 @@ def leading_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) ->
     return shingles[np.lexsort((shingles, rank))[:count]]
 
 
+def size_step(size: int, percent: int) -> int:
+    """The size class of a set; similar sets are at most one class apart."""
+    # A little more than the largest ratio of two sizes, so rounding cannot part a pair.
+    return int(math.log(size) / (math.log(100 / percent) + 1e-9))
+
+
+def bitmap(shingles: np.ndarray, percent: int) -> bytes:
+    """One bit per shingle, by its code; equally long for all sets of a size class."""
+    largest = math.exp((size_step(len(shingles), percent) + 1) * (math.log(100 / percent) + 1e-9))
+    length = 1 << max(6, math.ceil(math.log2(largest)))
+    marks = np.zeros(length, bool)
+    marks[(shingles & np.uint64(length - 1)).astype(np.int64)] = True
+    return np.packbits(marks).tobytes()
+
+
+def may_match(maps: np.ndarray, sizes: np.ndarray, others: np.ndarray, percent: int) -> bool:
+    """False if no set of these bitmaps can be similar to one in the union of the others."""
+    union = np.bitwise_or.reduce(others, axis=0)
+    while len(union) > maps.shape[1]:
+        union = union[: len(union) // 2] | union[len(union) // 2 :]
+    while maps.shape[1] > len(union):
+        maps = maps[:, : maps.shape[1] // 2] | maps[:, maps.shape[1] // 2 :]
+    lacking = np.bitwise_count(maps & ~union).sum(axis=1)
+    return bool((100 * (sizes - lacking) >= percent * sizes).any())
+
+
 def describe_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, content, least, leading): one row per document, whole texts read."""
+    """(doc_id, n_shingles, content, least, step, bits, leading): one row per document, whole texts read."""
     order = np.argsort(common, kind="stable")
     shared = docs.sparkSession.sparkContext.broadcast(np.column_stack([common[order], order.astype(np.uint64)]))
 
@@ -121,35 +149,55 @@ def describe_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int)
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.array([int(s[:1].view(np.int64)[0]) if len(s) else None for s in sets], pa.int64()),
+                    pa.array([size_step(len(s), percent) if len(s) else None for s in sets], pa.int32()),
+                    pa.array([bitmap(s, percent) if len(s) else None for s in sets], pa.binary()),
                     pa.array(leading, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "content", "least", "leading"],
+                ["doc_id", "n_shingles", "content", "least", "step", "bits", "leading"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, content binary, least bigint, leading array<bigint>"
+        describe,
+        "doc_id bigint, n_shingles bigint, content binary, least bigint, step int, bits binary, leading array<bigint>",
     )
 
 
-def partition_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, group, step, leading): similar sets together, at most ``GROUP_SHINGLES`` per group.
+def partition_groups(sets: DataFrame) -> DataFrame:
+    """The sets with a ``group``: similar sets together, about ``GROUP_SHINGLES`` per group at most.
 
     Sets with one smallest shingle and about one size belong together; a crowd
-    is dealt into several groups.  Sets whose ``step`` differs by more than one
-    are too different in size to match.
+    is dealt into several groups.
     """
-    # A little more than the largest ratio of two sizes, so rounding cannot part a pair.
-    ratio = math.log(100 / percent) + 1e-9
-    stepped = sets.withColumn("step", F.floor(F.log("n_shingles") / ratio))
     crowds = (
-        stepped.groupBy("least", "step")
+        sets.groupBy("least", "step")
         .agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("groups"))
         .filter("groups > 1")
     )
     dealt = F.pmod(F.xxhash64("doc_id"), F.coalesce("groups", F.lit(1)))
-    return stepped.join(crowds, ["least", "step"], "left").select(
-        "doc_id", F.xxhash64("least", "step", dealt).alias("group"), "step", "leading"
+    return sets.join(crowds, ["least", "step"], "left").withColumn("group", F.xxhash64("least", "step", dealt))
+
+
+def bound_groups(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The pairs of groups (one, two) in which each may hold a set similar to one of the other."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for left, right in zip(batch.column("left"), batch.column("right")):
+                (a, a_sizes), (b, b_sizes) = (_bitmaps(side.values) for side in (left, right))
+                kept.append(may_match(a, a_sizes, b, percent) and may_match(b, b_sizes, a, percent))
+            yield batch.select(["one", "two"]).filter(pa.array(kept, pa.bool_()))
+
+    maps = groups.groupBy("group").agg(F.collect_list(F.struct("n_shingles", "bits")).alias("maps"))
+    rows = pairs.join(maps.select(F.col("group").alias("one"), F.col("maps").alias("left")), "one").join(
+        maps.select(F.col("group").alias("two"), F.col("maps").alias("right")), "two"
     )
+    return rows.select("one", "two", "left", "right").mapInArrow(compare, "one bigint, two bigint")
+
+
+def _bitmaps(group: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    maps = b"".join(group.field("bits").to_pylist())
+    return np.frombuffer(maps, np.uint8).reshape(len(group), -1), group.field("n_shingles").to_numpy()
 
 
 def linked_pairs(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray, percent: int):
@@ -255,7 +303,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     worded = sets.filter("n_shingles > 0")
     classes = worded.groupBy("content").agg(F.min("doc_id").alias("first"))
     first = classes.select(F.col("first").alias("doc_id")).distinct()
-    groups = partition_groups(worded.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "content"]), percent)
+    groups = partition_groups(worded.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "content"]))
 
     same = Window.partitionBy("shingle")
     matrix = (
@@ -275,7 +323,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         & (F.abs(F.col("one.step") - F.col("two.step")) <= 1),
     ).select(F.col("one.group").alias("one"), F.col("two.group").alias("two"))
     crowded = groups.groupBy("group").count().filter("count > 1").select(F.col("group").alias("one"), F.col("group").alias("two"))
-    pairs = routed.distinct().unionByName(crowded).checkpoint()
+    pairs = bound_groups(routed.distinct(), groups, percent).unionByName(crowded).checkpoint()
 
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("group")).distinct()
     chosen = groups.select("doc_id", "group").join(wanted, "group", "left_semi")
