@@ -11,9 +11,10 @@ Null texts encode to no ids, and null id lists decode to no bytes.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
+import struct
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Pieces a task remembers before it starts afresh; bounds a worker's memory.
-REMEMBERED_PIECES = 400_000
+#: Pieces a worker remembers, and again as many from before; bounds its memory.
+REMEMBERED_PIECES = 300_000
+PACKED = struct.Struct("=i").pack
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -112,31 +114,36 @@ class WholeTokens:
 def merge_bytes(piece: bytes, rank_of: dict[bytes, int]) -> list[int]:
     """The ids of a piece: join the neighbours of lowest rank, leftmost first, until none join."""
     size = len(piece)
-    end = list(range(1, size + 1))
-    before = list(range(-1, size))
-    rank = rank_of.get
-    heap = [(r, i, i + 2) for i in range(size - 1) if (r := rank(piece[i : i + 2])) is not None]
-    heapq.heapify(heap)
-    pop, push = heapq.heappop, heapq.heappush
+    # Parts are linked by where each ends and by where the one before it starts.
+    end, before = list(range(1, size + 1)), list(range(-1, size))
+    heap = []
+    for start in range(size - 1):
+        pair = piece[start : start + 2]
+        if pair in rank_of:
+            heap.append((rank_of[pair], start, start + 2))
+    heapify(heap)
     while heap:
-        _, start, stop = pop(heap)
+        _, start, stop = heappop(heap)
         middle = end[start]
-        if middle == 0 or middle >= size or end[middle] != stop:
+        # A part that was joined to its left ends at 0; its candidates are stale.
+        if not middle or middle >= stop or end[middle] != stop:
             continue
         end[start], end[middle] = stop, 0
         if stop < size:
             before[stop] = start
-            after = end[stop]
-            if (r := rank(piece[start:after])) is not None:
-                push(heap, (r, start, after))
+            joined = piece[start : end[stop]]
+            if joined in rank_of:
+                heappush(heap, (rank_of[joined], start, end[stop]))
         if start:
             first = before[start]
-            if (r := rank(piece[first:stop])) is not None:
-                push(heap, (r, first, stop))
+            joined = piece[first:stop]
+            if joined in rank_of:
+                heappush(heap, (rank_of[joined], first, stop))
     ids, start = [], 0
     while start < size:
-        ids.append(rank_of[piece[start : end[start]]])
-        start = end[start]
+        stop = end[start]
+        ids.append(rank_of[piece[start:stop]])
+        start = stop
     return ids
 
 
@@ -146,23 +153,30 @@ class Encoder:
     def __init__(self, whole: WholeTokens, pattern: str = SPLIT_PATTERN):
         self.whole = whole
         self.rank_of = {token: rank for rank, token in enumerate(whole.tokens)}
-        self.pieces = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of one text, as packed 32-bit integers."""
-        pieces = self.pieces(text)
-        new = list(set(pieces).difference(self.known))
+        if len(self.known) > REMEMBERED_PIECES:
+            self.older, self.known = self.known, {}
+        pieces = self.pattern.findall(text)
+        new = set(pieces).difference(self.known)
         if new:
-            if len(self.known) + len(new) > REMEMBERED_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
-            raw = [piece.encode() for piece in new]
-            for piece, data, rank in zip(new, raw, self.whole.ranks(raw).tolist()):
-                ids = [rank] if rank >= 0 else merge_bytes(data, self.rank_of)
-                self.known[piece] = np.array(ids, np.int32).tobytes()
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, pieces))
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of pieces: whole tokens by the perfect hash, the rest by merging."""
+        known, older = self.known, self.older
+        unseen = list(pieces.difference(older))
+        known.update((piece, older[piece]) for piece in pieces.difference(unseen))
+        raw = [piece.encode() for piece in unseen]
+        for piece, data, rank in zip(unseen, raw, self.whole.ranks(raw).tolist()):
+            ids = (rank,) if rank >= 0 else merge_bytes(data, self.rank_of)
+            known[piece] = b"".join(map(PACKED, ids))
+
 
 def encoder(spark: SparkSession, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN):
     """A function from a text column to a column of token ids (array<int>).
@@ -170,13 +184,14 @@ def encoder(spark: SparkSession, ranks_path: str | None = None, pattern: str = S
     The rank file is read here once and its tokens, a fixed vocabulary, are
     broadcast.
     """
-    shared = spark.sparkContext.broadcast(WholeTokens(read_ranks(ranks_path or default_ranks_path())))
+    whole = WholeTokens(read_ranks(ranks_path or default_ranks_path()))
+    # One encoder serves all tasks of a worker process, with what it remembers.
+    shared = spark.sparkContext.broadcast(Encoder(whole, pattern))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        texts = Encoder(shared.value, pattern)
         for batch in batches:
-            packed = [texts.encode(text.as_py() or "") for text in batch]
+            packed = [shared.value.encode(text.as_py() or "") for text in batch]
             ends = np.cumsum([0] + [len(ids) // 4 for ids in packed]).astype(np.int32)
             ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
             yield pa.ListArray.from_arrays(pa.array(ends), ids)
