@@ -23,9 +23,11 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Payloads below this size are always stored whole.
 REVISIT_BYTES = 1000
@@ -85,6 +87,14 @@ def record_bytes(key: int | None, url: str | None, payload: bytes, digest: str,
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+@F.arrow_udf(T.BinaryType())
+def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Payloads compressed for their way through the shuffles."""
+    compressor = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        yield pa.array([compressor.compress(payload.as_py()) for payload in batch], pa.binary())
+
+
 def plan_layout(pages: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(key, digest, original, shard): where each page goes and which page it repeats.
 
@@ -158,7 +168,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     pages = pages.withColumn("digest", F.sha1("payload"))
     layout = plan_layout(pages, shard_bytes).alias("l")
     rows = (
-        pages.alias("p")
+        pages.withColumn("payload", packed("payload")).alias("p")
         .join(layout, F.col("p.key").eqNullSafe(F.col("l.key")) & (F.col("p.digest") == F.col("l.digest")))
         .select("l.shard", "p.key", "p.url", "p.payload", "p.digest", "l.original")
         .repartition("shard")
@@ -166,11 +176,11 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = None
-        files = []
+        unpack = zstandard.ZstdDecompressor().decompress
+        writer, files = None, []
         for batch in batches:
             for shard, key, url, payload, digest, original in zip(*(column for column in batch.columns)):
-                shard, key, original, payload = shard.as_py(), key.as_py(), original.as_py(), payload.as_py()
+                shard, key, original, payload = shard.as_py(), key.as_py(), original.as_py(), unpack(payload.as_py())
                 if writer is None or writer.shard != shard:
                     if writer is not None:
                         writer.finish()
