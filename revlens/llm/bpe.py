@@ -29,7 +29,7 @@ SPLIT_PATTERN = (
 )
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces a worker remembers, and again as many from before; bounds its memory.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 PACKED = struct.Struct("=i").pack
 
 
