@@ -1,4 +1,9 @@
-"""The continuous jobs run over a source folder, each with fresh sink and checkpoint folders."""
+"""The continuous jobs over the source tables.
+
+Each reads its table by its own path, one file or a folder of files.  A call
+without ``root`` begins anew in a fresh folder; calls that name the same ``root``
+continue where the last one stopped, with the stored results and model.
+"""
 
 from __future__ import annotations
 
@@ -9,26 +14,23 @@ from revlens.operators.splits import seeded_split
 from revlens.plans import experiments, reviews
 from revlens.session import fresh_dir
 from revlens.sources import storage
+from revlens.sources.tables import table_path
 from revlens.streaming import jobs
 
 
-def _file(name: str) -> str:
-    return f"{name}.parquet"
-
-
-def collection_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_stream_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the stored collection's files into a new collection, each _id once."""
-    root = fresh_dir(spark, "collection-stream")
+    root = root or fresh_dir(spark, "collection-stream")
     return jobs.collection_stream_load(
-        spark, data_dir, f"{root}/collection", f"{root}/checkpoint", _file("review_docs")
+        spark, table_path(data_dir, "review_docs"), f"{root}/collection", f"{root}/checkpoint"
     )
 
 
-def prepare_reviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_reviews_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the review export's files into the stored long table."""
-    root = fresh_dir(spark, "prepare-stream")
+    root = root or fresh_dir(spark, "prepare-stream")
     return jobs.prepare_reviews_stream(
-        spark, data_dir, f"{root}/long", f"{root}/checkpoint", _file("hotel_reviews")
+        spark, table_path(data_dir, "hotel_reviews"), f"{root}/long", f"{root}/checkpoint"
     )
 
 
@@ -43,19 +45,20 @@ def train_and_store_hashed_model(spark: SparkSession, data_dir: str, path: str)
     return path
 
 
-def score_reviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_reviews_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Train and store a hashed classifier once, then score the export's texts as a stream."""
-    root = fresh_dir(spark, "score-stream")
-    model_path = train_and_store_hashed_model(spark, data_dir, f"{root}/model")
+    root = root or fresh_dir(spark, "score-stream")
+    model_path = f"{root}/model"
+    if not jobs.is_stored_model(spark, model_path):
+        train_and_store_hashed_model(spark, data_dir, model_path)
     return jobs.score_reviews_stream(
-        spark, data_dir, model_path, f"{root}/scores", f"{root}/checkpoint",
-        _file("hotel_reviews"),
+        spark, table_path(data_dir, "hotel_reviews"), model_path, f"{root}/scores", f"{root}/checkpoint"
     )
 
 
-def run_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_metrics_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the run records into a run store of one current record per pipeline."""
-    root = fresh_dir(spark, "runs-stream")
+    root = root or fresh_dir(spark, "runs-stream")
     return jobs.run_metrics_stream(
-        spark, data_dir, f"{root}/store", f"{root}/checkpoint", _file("experiment_runs")
+        spark, table_path(data_dir, "experiment_runs"), f"{root}/store", f"{root}/checkpoint"
     )

@@ -35,7 +35,12 @@ MAX_FILES_PER_BATCH = 64
 def file_stream(
     spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet"
 ) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``."""
+    """A stream of the Parquet files in ``folder`` whose names match ``pattern``.
+
+    ``folder`` may also be a single file: written as a pattern that only it
+    matches, a path need not be a folder.
+    """
+    folder = f"{folder[:-1]}[{folder[-1]}]"
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
@@ -100,6 +105,16 @@ def store_hashed_model(model: PipelineModel, path: str) -> None:
     model.write().save(path)
 
 
+def is_stored_model(spark: SparkSession, path: str) -> bool:
+    """Whether a complete model is stored at ``path``; its stages are written after its metadata."""
+    try:
+        return bool(spark.read.text(f"{path}/metadata").take(1)) and PipelineModel.load(path) is not None
+    except AnalysisException as err:
+        if storage.is_absent(err):
+            return False
+        raise
+
+
 def score_reviews_stream(
     spark: SparkSession,
     source: str,
