@@ -7,4 +7,4 @@ takes and returns Spark DataFrames (or fitted Spark ML models); importing the
 package does no work.
 """
 
-__all__ = ["sources", "functions", "operators", "plans", "streaming", "jobs"]
+__all__ = ["sources", "functions", "operators", "plans", "streaming"]
