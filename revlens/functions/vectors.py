@@ -1,18 +1,15 @@
 """Relational views of Spark ML vectors.
 
-Spark ML stores a vector as a user-defined type.  Serialised to JSON it shows
-its underlying struct (``type``, ``size``, ``indices``, ``values``), so a
-sparse vector can be unpacked into index and value arrays without leaving the
-JVM or materialising the dense width.
+Spark ML stores a vector as a user-defined type over a struct (``type``,
+``size``, ``indices``, ``values``), so a sparse vector can be unpacked into index
+and value arrays without leaving the JVM or materialising the dense width.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VECTOR_STRUCT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def vector_entries(vec: Column) -> Column:
     """The non-stored-zero entries of a vector as ``array<struct<index:int, value:double>>``.
@@ -20,19 +17,10 @@ def vector_entries(vec: Column) -> Column:
     Sparse vectors keep their stored entries (explicit zeros included); dense
     vectors list every position.
     """
-    s = F.from_json(F.to_json(F.struct(vec.alias("v"))), VECTOR_STRUCT)["v"]
+    s = F.unwrap_udt(vec)
     dense_idx = F.sequence(F.lit(0), F.greatest(F.size(s["values"]) - 1, F.lit(0)))
     idx = F.when(s["type"] == 0, s["indices"]).otherwise(
         F.when(F.size(s["values"]) > 0, dense_idx).otherwise(F.array().cast("array<int>"))
     )
     return F.arrays_zip(idx.alias("index"), s["values"].alias("value"))
 
-
-def explode_vector(df: DataFrame, vec_col: str, index_name: str, value_name: str) -> DataFrame:
-    """One row per stored vector entry: the other columns, then index and value."""
-    others = [c for c in df.columns if c != vec_col]
-    return df.select(*others, F.explode(vector_entries(F.col(vec_col))).alias("_e")).select(
-        *others,
-        F.col("_e.index").alias(index_name),
-        F.col("_e.value").alias(value_name),
-    )

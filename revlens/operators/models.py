@@ -70,7 +70,7 @@ def fit_ridge(
     features: str = "features",
     label: str = "label",
     c: float = RIDGE_C,
-    max_iter: int = RIDGE_MAX_ITER,
+    max_iter: int | None = None,
     tol: float = RIDGE_TOL,
 ) -> RidgeFit:
     """Ridge logistic regression with an unpenalised intercept, solved by Newton's method.
@@ -85,7 +85,9 @@ def fit_ridge(
         width = int(data.select(features).first()[0].size)
         rows = newton.sparse_rows(data, features, label).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            res = newton.fit(rows, width, c, max_iter, tol)
+            res = newton.fit(rows, width, c, max_iter or RIDGE_MAX_ITER, tol)
+            if max_iter is None and not res.converged:
+                raise ArithmeticError(f"the ridge fit did not converge in {RIDGE_MAX_ITER} steps")
         finally:
             rows.unpersist()
     finally:

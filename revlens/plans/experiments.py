@@ -269,7 +269,7 @@ class RidgeResult:
 
 
 def fit_vocabulary_model(
-    spark: SparkSession, data_dir: str, max_iter: int = models.RIDGE_MAX_ITER,
+    spark: SparkSession, data_dir: str, max_iter: int | None = None,
     tol: float = models.RIDGE_TOL,
 ) -> tuple[VocabularyVectorizer, DataFrame, RidgeResult]:
     """Vectoriser and ridge model fitted on the train part of the collection's holdout."""
