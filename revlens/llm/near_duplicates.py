@@ -35,7 +35,7 @@ from revlens.llm.components import connected_components
 from revlens.session import fresh_dir
 
 #: Shingles a task looks at together when it counts common ones.
-COUNTED_SHINGLES = 1 << 21
+COUNTED_SHINGLES = 1 << 20
 #: Times a shingle must occur among those to count as common there.
 COMMON_COUNT = 3
 #: Length of the list of common shingles, the only thing that is broadcast.
@@ -43,6 +43,11 @@ COMMON_SHINGLES = 1 << 16
 #: Shingles of all members of a group together; a longer text is alone in its group.
 GROUP_SHINGLES = 1 << 16
 
+#: Texts whose shingle sets a worker holds at once.
+SLICE_TEXTS = 500
+#: Cells of the matrices in which members of two groups are compared.
+COMPARED_CELLS = 1 << 21
+
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
 
@@ -65,6 +70,12 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     return np.unique(mixed ^ mixed >> np.uint64(29))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_TEXTS):
+            yield batch.slice(start, SLICE_TEXTS)
+
+
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """The most common shingles, rarest first; a bounded list that only sets an order."""
 
@@ -140,7 +151,7 @@ def describe_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int)
     shared = docs.sparkSession.sparkContext.broadcast(np.column_stack([common[order], order.astype(np.uint64)]))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [shingle_set(text.as_py() or "", width) for text in batch.column("text")]
             leading = [leading_shingles(s, shared.value, percent).view(np.int64) if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -229,7 +240,7 @@ def linked_pairs(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, ri
         dense[line[own], code[start:stop][own]] = 1
         return dense
 
-    step, found = max(1, (1 << 23) // len(shared)), []
+    step, found = max(1, COMPARED_CELLS // len(shared)), []
     for i in range(0, len(rows), step):
         some = rows[i : i + step]
         upper = matrix(some, row_owner, row_code)
@@ -341,7 +352,7 @@ def _members(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     """(group, members): the whole shingle sets of each group's documents."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = [shingle_set(text.as_py() or "", width).view(np.int64) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("group"), batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
