@@ -37,7 +37,7 @@ from revlens.session import fresh_dir
 #: Shingles a task looks at together when it counts common ones.
 COUNTED_SHINGLES = 1 << 20
 #: Times a shingle must occur among those to count as common there.
-COMMON_COUNT = 3
+COMMON_COUNT = 2
 #: Length of the list of common shingles, the only thing that is broadcast.
 COMMON_SHINGLES = 1 << 16
 #: Shingles of all members of a group together; a longer text is alone in its group.
