@@ -29,9 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by 80% equal five-word shingles, keep the one with the smallest id."""
-    groups = near_duplicates.similar_documents(docs, width=5, percent=80)
-    kept = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return near_duplicates.keep_first_of_each_group(docs, width=5, percent=80)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
+from revlens.llm.membership import may_be_in
 from revlens.session import fresh_dir
 
 #: Shingles a task looks at together when it counts common ones.
@@ -337,7 +338,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     pairs = bound_groups(routed.distinct(), groups, percent).unionByName(crowded).checkpoint()
 
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("group")).distinct()
-    chosen = groups.select("doc_id", "group").join(wanted, "group", "left_semi")
+    chosen = groups.select("doc_id", "group").join(wanted, "group", "left_semi").checkpoint()
     members = _members(docs, chosen, width)
     components = connected_components(open_groups(pairs, members, percent))
     of_class = classes.join(components, F.col("first") == F.col("node"), "left").select(
@@ -348,6 +349,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     )
 
 
+def keep_first_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without those that links join to a document with a smaller id.
+
+    Rows without a doc_id stay.  Rows that share a doc_id are one document, which
+    stays or goes whole; of its rows with equal texts one stays.
+    """
+    found = similar_documents(docs, width, percent).groupBy("doc_id").agg(
+        F.max(F.col("component_id") == F.col("doc_id")).alias("first"), F.count(F.lit(1)).alias("rows")
+    )
+    touched = found.filter("not first or rows > 1").select("doc_id", "first").checkpoint()
+    near = may_be_in(touched.select("doc_id"), "doc_id")
+    rest = docs.filter(near).join(touched.filter("not first"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return docs.filter(~near).unionByName(rest.select(*[F.col(f"`{c}`") for c in docs.columns]))
+
+
 def _members(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     """(group, members): the whole shingle sets of each group's documents."""
 
@@ -359,6 +375,7 @@ def _members(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
                 ["group", "doc_id", "shingles"],
             )
 
-    rows = docs.join(chosen, "doc_id").select("group", "doc_id", "text")
+    near = docs.filter(may_be_in(chosen.select("doc_id"), "doc_id"))
+    rows = near.join(chosen, "doc_id").select("group", "doc_id", "text")
     sets = rows.mapInArrow(read, "group bigint, doc_id bigint, shingles array<bigint>")
     return sets.groupBy("group").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members"))
