@@ -7,8 +7,11 @@ a named column fails at read time instead of producing nulls downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.functions.text import NULL_SENTINELS, null_sentinels
+
 HOTEL_REVIEWS = T.StructType(
     [
         T.StructField("review_id", T.LongType()),
@@ -103,6 +106,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the wide review export from headed CSV, with the columns and types of ``HOTEL_REVIEWS``.
+
+    Columns are found by name, in any order.  Quoted texts keep their line
+    breaks, doubled quotes and outer spaces; empty texts become null, quoted or
+    not.  A missing-value sentinel in a number column becomes null; any other
+    text there is an error.
+    """
+    rows = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"')
+    require_columns(rows, HOTEL_REVIEWS)
+    columns = []
+    for field in HOTEL_REVIEWS.fields:
+        value = F.col(field.name)
+        if not isinstance(field.dataType, T.StringType):
+            value = null_sentinels(value, NULL_SENTINELS).cast(field.dataType)
+        columns.append(value.alias(field.name))
+    return rows.select(*columns)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that arrived in fewer partitions than the cluster has cores.
 
