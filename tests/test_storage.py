@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.plans import streams
+from revlens.plans import streams, workflow
 from revlens.session import fresh_dir
 from revlens.sources import storage
 
@@ -51,3 +51,10 @@ def test_streams_read_a_folder_of_files_like_one_file_and_resume(spark, data_roo
     root = fresh_dir(spark, "resumed")
     assert want and rows(job(spark, many, root)) == want
     assert rows(job(spark, many, root)) == want
+
+
+def test_prepare_stores_what_each_load_found_and_inserted(spark, data_root):
+    store = fresh_dir(spark, "prepare")
+    rows = [workflow.prepare_reviews(spark, f"{data_root}/sf0.001", store).count() for _ in range(2)][0]
+    report = spark.read.parquet(f"{store}/{workflow.LOAD_REPORT}").filter(F.col("target").endswith(workflow.LONG_COLLECTION))
+    assert sorted(tuple(r)[1:] for r in report.collect()) == [(0, rows, rows), (rows, 0, rows)]
