@@ -56,5 +56,7 @@ def test_streams_read_a_folder_of_files_like_one_file_and_resume(spark, data_roo
 def test_prepare_stores_what_each_load_found_and_inserted(spark, data_root):
     store = fresh_dir(spark, "prepare")
     rows = [workflow.prepare_reviews(spark, f"{data_root}/sf0.001", store).count() for _ in range(2)][0]
-    report = spark.read.parquet(f"{store}/{workflow.LOAD_REPORT}").filter(F.col("target").endswith(workflow.LONG_COLLECTION))
-    assert sorted(tuple(r)[1:] for r in report.collect()) == [(0, rows, rows), (rows, 0, rows)]
+    report = spark.read.parquet(f"{store}/{workflow.LOAD_REPORT}")
+    assert sorted(map(tuple, report.collect())) == [
+        (1, "long", 0, rows, rows), (1, "short", 0, rows, rows), (2, "long", rows, 0, rows), (2, "short", rows, 0, rows)
+    ]
