@@ -112,9 +112,12 @@ def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns are found by name, in any order.  Quoted texts keep their line
     breaks, doubled quotes and outer spaces; empty texts become null, quoted or
     not.  A missing-value sentinel in a number column becomes null; any other
-    text there is an error.
+    text there is an error, and so are files with different headers and records
+    with more or fewer fields than their header.
     """
-    rows = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"')
+    # Spark checks a record's length only when it parses all of its fields.
+    strict = spark.read.option("mode", "FAILFAST").option("columnPruning", False).option("enforceSchema", False)
+    rows = strict.csv(path, header=True, multiLine=True, quote='"', escape='"')
     require_columns(rows, HOTEL_REVIEWS)
     columns = []
     for field in HOTEL_REVIEWS.fields:
