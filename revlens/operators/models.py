@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector, Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.vectors import vector_entries
@@ -167,13 +167,17 @@ def score(model, df: DataFrame, features: str = "features") -> DataFrame:
     ).withColumn("prediction", (F.col("margin") > 0).cast("int")).drop("_raw", "_prob", "_pred")
 
 
-def log_loss_sum(scored: DataFrame, label: str = "label") -> DataFrame:
-    """One row ``loss``: the summed log-loss of scored rows, stable for large margins."""
-    m = F.col("margin")
+def log_loss(label: str = "label", margin: str = "margin") -> Column:
+    """The log-loss of a scored row, stable for large margins."""
+    m = F.col(margin)
     y = F.col(label).cast("double")
     # log(1 + e^-|m|) + max(m, 0) - y·m  is  -[y·log p + (1-y)·log(1-p)].
-    loss = F.log1p(F.exp(-F.abs(m))) + F.greatest(m, F.lit(0.0)) - y * m
-    return scored.agg(F.sum(loss).alias("loss"))
+    return F.log1p(F.exp(-F.abs(m))) + F.greatest(m, F.lit(0.0)) - y * m
+
+
+def log_loss_sum(scored: DataFrame, label: str = "label") -> DataFrame:
+    """One row ``loss``: the summed log-loss of scored rows."""
+    return scored.agg(F.sum(log_loss(label)).alias("loss"))
 
 
 def coefficient_pairs(model) -> list[tuple[int, float]]:
@@ -188,10 +192,3 @@ def ridge_objective(loss: float, model: LinearModel, c: float = RIDGE_C) -> floa
     """``½‖w‖² + C·loss`` for the given summed log-loss."""
     w = model.coefficients.toArray()
     return 0.5 * float((w * w).sum()) + c * loss
-
-
-def entropy(p: float) -> float:
-    """Mean log-loss of the best constant predictor of a label with mean ``p``."""
-    if p <= 0.0 or p >= 1.0:
-        return 0.0
-    return -(p * math.log(p) + (1 - p) * math.log(1 - p))

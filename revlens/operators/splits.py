@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.split import HASH_RANGE, cumulative_bounds, split_hash
+from revlens.session import fresh_dir
 
 SPLIT_SEED = 2000
 HASHED_WEIGHTS = (0.98, 0.01, 0.01)
@@ -66,8 +67,9 @@ def exact_holdout(
 
     Rows are ordered by (seeded hash, key); the last ``ceil(fraction·n)`` in
     that order are test.  The key must be unique.  Work: one aggregation to a
-    histogram of at most ``2^bucket_bits`` buckets, one projection, and a
-    ranking window over the rows of a single boundary bucket.
+    histogram of at most ``2^bucket_bits`` buckets, a search for the first test
+    row in a single boundary bucket, and one projection that compares every row
+    with it.  The first two read nothing but the key.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
@@ -78,34 +80,42 @@ def exact_holdout(
     hist = hashed.groupBy("_b").count().collect()
     n = sum(r["count"] for r in hist)
     n_test = math.ceil(fraction * n - 1e-9) if n else 0
-    # Walk buckets from the top of the hash range until the test quota is met.
+    if n_test == 0:
+        return df.withColumn(part_col, F.lit("train"))
+    # Walk buckets from the top of the hash range to the one where the quota ends.
     remaining = n_test
-    boundary, take_in_boundary = None, 0
     for r in sorted(hist, key=lambda r: r["_b"], reverse=True):
-        if remaining <= 0:
+        boundary = r["_b"]
+        if r["count"] >= remaining:
             break
-        if r["count"] <= remaining:
-            remaining -= r["count"]
-            boundary = r["_b"]
-            take_in_boundary = r["count"]
-        else:
-            boundary = r["_b"]
-            take_in_boundary = remaining
-            remaining = 0
-    if n_test == 0:
-        return hashed.withColumn(part_col, F.lit("train")).drop("_h", "_b")
-    inside = hashed.filter(F.col("_b") == boundary)
-    outside = hashed.filter(F.col("_b") != boundary).withColumn(
-        part_col, F.when(F.col("_b") > boundary, F.lit("test")).otherwise(F.lit("train"))
-    )
-    w = Window.partitionBy("_b").orderBy(F.col("_h").desc(), F.col(key).desc())
-    ranked = inside.withColumn(
-        part_col,
-        F.when(F.row_number().over(w) <= take_in_boundary, F.lit("test")).otherwise(
-            F.lit("train")
-        ),
+        remaining -= r["count"]
+    inside = hashed.filter(F.col("_b") == boundary).select("_h", F.col(key).alias("_k"))
+    last = inside.orderBy(F.desc("_h"), F.desc("_k")).limit(remaining)
+    first_test = last.agg(F.min(F.struct("_h", "_k")).alias("cut")).first()["cut"]
+    h = F.col("_h")
+    is_test = (h > first_test["_h"]) | ((h == first_test["_h"]) & (F.col(key) >= F.lit(first_test["_k"])))
+    part = F.when(is_test, F.lit("test")).otherwise(F.lit("train"))
+    return hashed.withColumn(part_col, part).drop("_h", "_b")
+
+
+def numbered_rows(df: DataFrame, key: str, out: str) -> DataFrame:
+    """Number the rows from 0 in the order of a unique key, without ordering them in one task.
+
+    Rows are stored in ranges of the key, so that a range keeps its rows however
+    often it is read; each is numbered on its own, from the count of rows in
+    the ranges before it.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, "numbered")
+    df.repartitionByRange(key).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    # One row per range.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")
     )
-    return outside.unionByName(ranked).drop("_h", "_b")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
+    return rows.join(F.broadcast(starts), "_range").select(*df.columns, (F.col("_start") + place).alias(out))
 
 
 __all__ = [
@@ -114,6 +124,7 @@ __all__ = [
     "HASHED_WEIGHTS",
     "SPLIT_SEED",
     "exact_holdout",
+    "numbered_rows",
     "part_of",
     "seeded_split",
 ]

@@ -30,6 +30,7 @@ from revlens.operators.features import (
     with_vocabulary_tokens,
 )
 from revlens.operators.splits import HOLDOUT_FRACTION, SPLIT_SEED, exact_holdout
+from revlens.session import fresh_dir
 from revlens.sources.tables import read_table, spread
 
 KEY = "_id"
@@ -285,8 +286,8 @@ def approx_top_terms(
     """Terms whose share of all tokens reaches ``support``, with estimated counts.
 
     One pass over the tokens builds a Misra-Gries summary per partition
-    (vectorised counting in pandas), partitions' summaries are summed by
-    term and reduced once more to the same number of counters.  Every
+    (vectorised counting in pandas).  The summaries are stored, so that their
+    token total and their terms come from the same pass, and summed by term.  Every
     estimate is under its true count by at most ``error · N``; a term is
     reported when its estimate reaches ``(support − error) · N``, so every
     term at the support is found and none below ``support − error`` is.
@@ -296,6 +297,9 @@ def approx_top_terms(
     summaries = tokens.mapInPandas(
         lambda it: _summarise(it, counters), "term string, count bigint"
     )
+    path = fresh_dir(spark, "term-summaries")
+    summaries.write.parquet(path)
+    summaries = spark.read.parquet(path)
     # Summed per-partition summaries stay a valid under-estimate with error at
     # most N / (counters + 1); the token total rides along as the null term.
     merged = summaries.groupBy("term").agg(F.sum("count").alias("count"))
