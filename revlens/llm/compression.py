@@ -3,6 +3,9 @@
 Two zstandard dictionaries are built, one from texts labelled good and one from
 texts labelled bad.  A text is compressed with each; the difference of the two
 sizes per byte, calibrated by a logistic curve, is the probability of label 1.
+A dictionary saves most at the beginning of what is compressed, so a text is
+compressed in blocks of ``BLOCK_BYTES``, each on its own: every part of a text
+counts the same, however long the text is.
 
 The dictionaries and the curve come from at most about ``TRAINING_TEXTS`` texts
 per label and purpose, chosen by a hash of their id among texts of at most
@@ -25,6 +28,7 @@ from pyspark.sql import types as T
 TRAINING_TEXTS = 1500
 TRAINING_CHARS = 20_000
 DICTIONARY_BYTES = 112 << 10
+BLOCK_BYTES = 2048
 LEVEL = 3
 CHOICES = 1 << 30
 
@@ -62,7 +66,8 @@ class Comparer:
         """Bytes saved per byte of text by the dictionary of good text."""
         if not text:
             return 0.0
-        bad, good = (len(compressor.compress(text)) for compressor in self.compressors)
+        blocks = [text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES)]
+        bad, good = (sum(len(compressor.compress(block)) for block in blocks) for compressor in self.compressors)
         return (bad - good) / len(text)
 
 
