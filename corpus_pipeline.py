@@ -15,16 +15,18 @@ from revlens.llm import bpe, credentials, language, mixing, near_duplicates
 from revlens.session import fresh_dir
 from revlens.sources.tables import read_table
 
-#: Share of a document's letters that its language must hold.
-LANGUAGE_SHARE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language prevails."""
-    label = language.labeller(spark, language.fit(docs))
-    rows = docs.withColumn("language label", label("text"))
-    known = (F.col("language label.lang") != language.UNDETERMINED) & (F.col("language label.score") >= LANGUAGE_SHARE)
-    return rows.filter(known).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Drop documents without letters and those with no word in a script of a known language.
+
+    Texts that mix known languages stay.  If no document says its language, none
+    is known, and all documents with letters stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    rows = docs.withColumn("language label", language.labeller(spark, model)("text"))
+    return rows.filter(F.col("language label.score") > 0).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

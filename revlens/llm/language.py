@@ -6,8 +6,10 @@ with a penalty for each switch then labels all words of a text, so a short
 foreign name does not break a span but a foreign sentence does.
 
 The predicted language is the one that holds most of the letters; its share is
-the score.  Null texts and texts without a letter are ``und`` with score 0.  A
-text whose words say nothing gets the most common language with score 0.
+the score.  Null texts and texts without a letter are ``und`` with score 0, and
+so is every text if no language was learned.  A text whose words tell no
+languages apart, as when only one was learned, gets the most common language;
+its score is the share of the letters in scripts which that language uses.
 """
 
 from __future__ import annotations
@@ -142,9 +144,12 @@ def fit(docs: DataFrame) -> Model:
     )
 
 
-def score_words(model: Model, words: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(score per word and language, bytes per word), a bounded slice at a time."""
-    scores, widths, start = [], [], 0
+def score_words(model: Model, words: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(score per word and language, bytes per word, whether the most common language uses its script).
+
+    A bounded slice is scored at a time.
+    """
+    scores, widths, usual, start = [], [], [], 0
     while start < len(words) - 1:
         stop = min(start + SLICE_BYTES, len(words))
         if stop < len(words):
@@ -156,8 +161,9 @@ def score_words(model: Model, words: bytes) -> tuple[np.ndarray, np.ndarray]:
         known = possible.any(axis=1, keepdims=True)
         scores.append(np.where(known, np.where(possible, sums, RULED_OUT), 0).astype(np.float32))
         widths.append(np.diff(np.append(begins, len(part) - 1)) - 1)
+        usual.append(possible[:, model.most_common])
         start = stop - 1
-    return np.concatenate(scores), np.concatenate(widths)
+    return np.concatenate(scores), np.concatenate(widths), np.concatenate(usual)
 
 
 def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -219,15 +225,18 @@ def label_texts(model: Model, texts: list[str]) -> list[tuple[str, float, list[d
     if not held:
         return out
     lengths = np.array([text.count(" ") + 1 for _, text in held])
-    scores, widths = score_words(model, f" {' '.join(text for _, text in held)} ".encode())
+    scores, widths, usual = score_words(model, f" {' '.join(text for _, text in held)} ".encode())
     labels = label_words(scores, lengths)
     telling = widths * (np.ptp(scores, axis=1) > 0)
     ends = np.cumsum(lengths)
     for (i, _), begin, end in zip(held, (ends - lengths).tolist(), ends.tolist()):
         share = np.bincount(labels[begin:end], telling[begin:end], len(model.languages))
         total = share.sum()
-        top = int(share.argmax()) if total else model.most_common
-        out[i] = (model.languages[top], float(share[top] / total) if total else 0.0, _runs(labels[begin:end], model.languages))
+        if total:
+            top, score = int(share.argmax()), float(share.max() / total)
+        else:
+            top, score = model.most_common, float(np.average(usual[begin:end], weights=widths[begin:end]))
+        out[i] = (model.languages[top], score, _runs(labels[begin:end], model.languages))
     return out
 
 
