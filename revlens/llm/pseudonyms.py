@@ -1,10 +1,22 @@
 """Replace personal numbers, dates and addresses by pseudonyms of the same format.
 
-Every value that passes its check (a card number's check digit, an address's
-octets, a date's calendar) is permuted under a key by a Feistel network over the
+Every value that passes its check (the check digits of a card number or IBAN, an
+address's octets, a date's calendar) is permuted under a key by a Feistel network over the
 values of its own format.  Equal values get equal pseudonyms in every document,
 different values stay different, and a pseudonym passes the same check.
 
+Covered are:
+
+* e-mail addresses (the part before the @) and IPv4 addresses;
+* dates as 2020-12-31, 31.12.2020 and 12/31/2020;
+* social security numbers as 123-45-6789, and card numbers of 13 to 19 digits;
+* phone numbers with a plus sign and 8 to 15 digits in any grouping, and those
+  of ten digits grouped 3-3-4 without one; other national forms are not found;
+* IBANs of the countries in ``IBAN_LENGTHS``, in one piece or in groups.
+
+Where a country's phone numbers have no fixed length here, digits that follow a
+number after a space count as part of it, up to 15.
+
 Only DataFrame functions are used, row by row, without a shuffle.  Null texts
 stay null; a text without such values is returned as it is.
 """
@@ -25,7 +37,32 @@ SLASHED_DATE = r"(?<![0-9/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9/])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-ANY = "|".join((EMAIL, ADDRESS, ISO_DATE, DOTTED_DATE, SLASHED_DATE, SOCIAL, CARD, PHONE))
+
+#: Signs between the digits of an international phone number.
+GAP = r"[ \u00A0\u202F./()-]{0,3}"
+#: A date or card number after a phone number is not part of it.
+NO_OTHER = (
+    r"(?![ \u00A0](?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-9]{2}[./][0-9]{2}[./][0-9]{4}|(?:[0-9]{4}[ -]?){4})(?![0-9]))"
+)
+#: North American, French and Spanish numbers have a fixed length.
+INTERNATIONAL = (
+    rf"(?<![0-9+])\+(?:1(?:{GAP}[0-9]){{10}}|3[34](?:{GAP}\(0\))?(?:{GAP}[0-9]){{9}}"
+    rf"|[1-9](?:{NO_OTHER}{GAP}[0-9]){{7,14}})(?![0-9])"
+)
+
+#: Countries by the length of their IBANs.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ibans = "|".join(
+    rf"(?:{countries.replace(' ', '|')})(?:0[2-9]|[1-8][0-9]|9[0-8])(?:[ \u00A0-]?[0-9A-Z]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items()
+)
+IBAN = rf"(?<![0-9A-Za-z])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ibans})(?![0-9A-Za-z])"
+ANY = "|".join((EMAIL, ADDRESS, ISO_DATE, DOTTED_DATE, SLASHED_DATE, SOCIAL, IBAN, CARD, INTERNATIONAL, PHONE))
 
 #: Dates from 1900-01-01 to 2099-12-31: 73,049 days, which is 17 times 4,297.
 FIRST_DATE = "1900-01-01"
@@ -130,8 +167,31 @@ def _card(value: Column, key: str) -> Column:
     return F.when(F.call_function("luhn_check", digits), F.get(fitted, F.lit(0))).otherwise(value)
 
 
+def _remainder(text: Column) -> Column:
+    """The number that digits and letters (A is 10, Z is 35) spell, modulo 97."""
+
+    def read(rest: Column, place: Column) -> Column:
+        code = F.ascii(F.substr(text, place, F.lit(1)))
+        return F.when(code < 65, (rest * 10 + code - 48) % 97).otherwise((rest * 100 + code - 55) % 97)
+
+    return F.aggregate(F.sequence(F.lit(1), F.char_length(text)), F.lit(0), read)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The country stays, the account is permuted, and the check digits are those that fit it."""
+    plain = lambda account: F.regexp_replace(account, "[^0-9A-Z]", "")
+    country, check, account = F.substring(value, 1, 2), F.substring(value, 3, 2), F.substr(value, F.lit(5))
+    fitted = F.transform(
+        F.array(permute_text(account, key)),
+        lambda a: F.concat(
+            country, F.lpad((98 - _remainder(F.concat(plain(a), country, F.lit("00")))).cast("string"), 2, "0"), a
+        ),
+    )
+    return F.when(_remainder(F.concat(plain(account), country, check)) == 1, F.get(fitted, F.lit(0))).otherwise(value)
+
+
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
+    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ \u00A0\u202F./()-])", 0)
     return F.concat(country, permute_text(F.substr(value, F.char_length(country) + 1), key))
 
 
@@ -145,6 +205,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_all(ISO_DATE), _date(value, "yyyy-MM-dd", key))
         .when(is_all(DOTTED_DATE), _date(value, "dd.MM.yyyy", key))
         .when(is_all(SLASHED_DATE), _date(value, "MM/dd/yyyy", key))
+        .when(is_all(IBAN), _iban(value, key))
         .when(is_all(CARD), _card(value, key))
         .when(is_all(SOCIAL), permute_text(value, key))
         .otherwise(_phone(value, key))
