@@ -185,7 +185,7 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH
     best = np.full((count, languages, languages), -1e9, np.float32)
     best[:, np.arange(languages), np.arange(languages)] = 0
     switched = np.empty((BLOCK_WORDS, count, languages, languages), bool)
-    source = np.empty((BLOCK_WORDS, count, languages), np.int8)
+    source = np.empty((BLOCK_WORDS, count, languages), np.int16)
     for t in range(BLOCK_WORDS):
         source[t] = best.argmax(axis=2)
         jump = best.max(axis=2, keepdims=True) - penalty
