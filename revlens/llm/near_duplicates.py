@@ -2,7 +2,9 @@
 
 Texts with equal shingle sets form a class with one representative.  Similar
 representatives are partitioned into groups of bounded size by their smallest
-shingle.  The matrix holds, for each shingle, the groups that contain it.
+shingle.  The matrix holds, for each leading shingle of a text (see Routing), the
+groups with such texts.  No union of a group is stored: it is made from the bitmaps
+of the members whenever two groups are compared.
 
 1. Routing: two sets that are similar enough share a shingle among the first few
    of each in one fixed order of all shingles, so only those enter the matrix.
