@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import (
-    bpe, compression, credentials, language, mixing, near_duplicates, pseudonyms, quality_rules, vantage, warc,
+    bpe, compression, credentials, language, lexical_search, mixing, near_duplicates, pseudonyms, quality_rules, vantage,
+    warc,
 )
 from revlens.session import fresh_dir
 from revlens.sources.tables import read_table, table_path
@@ -124,3 +125,9 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = compression.fit(docs.filter(~held_out()), labels.filter(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), compression.scorer(spark, model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that best match the words of each benchmark item."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark")).select(F.col("item_id").alias("query_id"), "text")
+    return lexical_search.search(documents(spark, data_dir), items).withColumnRenamed("query_id", "item_id")
