@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import (
-    bpe, compression, credentials, language, lexical_search, mixing, near_duplicates, pseudonyms, quality_rules, vantage,
-    warc,
+    bpe, circulant_minhash, compression, credentials, language, lexical_search, mixing, near_duplicates, pseudonyms,
+    quality_rules, vantage, warc,
 )
 from revlens.session import fresh_dir
 from revlens.sources.tables import read_table, table_path
@@ -127,6 +127,11 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def keep_first_of_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by 80% equal word pairs, each with its group's smallest id, and whether it is the one to keep."""
+    return circulant_minhash.near_duplicate_groups(documents(spark, data_dir), width=2, percent=80)
+
+
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty documents that best match the words of each benchmark item."""
     items = spark.read.parquet(table_path(data_dir, "benchmark")).select(F.col("item_id").alias("query_id"), "text")
