@@ -10,8 +10,8 @@
 Texts with equal sets are one text.  Buckets are sorted, not gathered: they are cut into
 tiles of bounded size, and every text is first compared with the leader of its tile
 only.  What these links join needs no further comparison, so a crowd of near copies
-costs as many comparisons as it has members.  Only in buckets that still hold several
-groups are the texts of different groups compared with each other.
+costs as many comparisons as it has members.  Only buckets that still hold several groups
+are compared whole, tile by tile; what leaves that comparison are joining links, not pairs.
 
 Texts without words are linked with nothing.  Rows that share a doc_id are one document,
 which any of their texts links.  Rows without a doc_id are linked with nothing.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
 from revlens.llm.membership import may_be_in
-from revlens.llm.near_duplicates import shingle_set
+from revlens.llm.near_duplicates import GROUP_SHINGLES, group_members, open_groups, shingle_set
 from revlens.session import fresh_dir
 
 BANDS = 40
@@ -131,12 +131,14 @@ def cut_buckets(texts: DataFrame) -> DataFrame:
 
         def tiles(rows: np.ndarray, last: bool) -> pa.RecordBatch:
             buckets, docs, sizes = rows
-            new = np.concatenate([[True], buckets[1:] != buckets[:-1]])
-            begin = np.flatnonzero(new)
-            place = np.arange(len(buckets)) - np.repeat(begin, np.diff(np.append(begin, len(buckets))))
-            start = np.flatnonzero(place % TILE_TEXTS == 0)
+            begin = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1]]))
+            whole = np.diff(np.append(begin, len(buckets)))
+            place = np.arange(len(buckets)) - np.repeat(begin, whole)
+            # Tiles end after so many texts or shingles.
+            amount = np.cumsum(sizes) // GROUP_SHINGLES
+            start = np.flatnonzero((place % TILE_TEXTS == 0) | np.concatenate([[False], amount[1:] != amount[:-1]]))
             length = np.diff(np.append(start, len(buckets)))
-            opened = (length == TILE_TEXTS) | (place[start] > 0)
+            opened = length < np.repeat(whole, whole)[start]
             if first:
                 opened |= buckets[start] == buckets[0]
             if last:
@@ -153,12 +155,12 @@ def cut_buckets(texts: DataFrame) -> DataFrame:
         for batch in batches:
             held = np.concatenate([held, np.stack([batch.column(i).to_numpy() for i in range(3)])], axis=1)
             start = int(np.searchsorted(held[0], held[0, -1])) if held.size else 0
-            # A bucket is held until it ends or fills whole tiles.
-            full = held.shape[1] - (held.shape[1] - start) % TILE_TEXTS if held.shape[1] - start > TILE_TEXTS else start
-            if full:
-                yield tiles(held[:, :full], full > start)
-                first = full > start
-                held = held[:, full:]
+            # A bucket is held until it ends or fills a tile.
+            going_on = held.shape[1] - start >= TILE_TEXTS
+            stop = held.shape[1] if going_on else start
+            if stop:
+                yield tiles(held[:, :stop], going_on)
+                first, held = going_on, held[:, stop:]
         if held.size:
             yield tiles(held, True)
 
@@ -191,27 +193,29 @@ def leader_pairs(tiles: DataFrame, percent: int) -> DataFrame:
     return _ordered_pairs(inside.unionByName(in_a_row.drop("bucket").filter("two is not null")), percent)
 
 
-def parted_pairs(tiles: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs within a bucket whose texts no link has joined yet."""
-    members = (
-        tiles.filter("open or size(texts) > 2")
-        .select("bucket", F.col("texts")[0]["doc"].alias("tile"), F.explode("texts").alias("text"))
-        .select("bucket", "tile", F.col("text.doc").alias("doc"), F.col("text.n").alias("n"))
-        .join(components.withColumnRenamed("node", "doc"), "doc", "left")
-        .withColumn("component", F.coalesce("component", "doc"))
-    )
-    whole = members.groupBy("bucket", "tile").agg(
-        F.collect_list(F.struct("doc", "n", "component")).alias("texts"), F.min("component").alias("low"), F.max("component").alias("high")
+def parted_links(tiles: DataFrame, components: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b): links within buckets that still hold several components; their tiles are compared whole.
+
+    Tiles of equal texts, as near copies have them in many bands, are one.
+    """
+    tiles = tiles.filter("open or size(texts) > 2").withColumn("tile", F.xxhash64("texts")).select("bucket", "tile", "open", "texts.doc")
+    members = tiles.select("tile", F.explode("doc").alias("doc_id")).distinct()
+    component = F.coalesce("component", "doc_id")
+    held = members.join(components, F.col("doc_id") == F.col("node"), "left").groupBy("tile").agg(
+        F.min(component).alias("low"), F.max(component).alias("high")
     )
-    mixed = whole.groupBy("bucket").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
-    whole = whole.join(mixed.select("bucket"), "bucket", "left_semi").checkpoint()
-    one, two = whole.alias("one"), whole.alias("two")
+    tiles = tiles.drop("doc").join(held, "tile").checkpoint()
+    alone = tiles.filter("not open and low < high").select(F.col("tile").alias("one"), F.col("tile").alias("two"))
+    opened = tiles.filter("open")
+    mixed = opened.groupBy("bucket").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
+    opened = opened.join(mixed.select("bucket"), "bucket", "left_semi")
+    one, two = opened.alias("one"), opened.alias("two")
     apart = F.least("one.low", "two.low") < F.greatest("one.high", "two.high")
-    tile_pairs = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.tile") <= F.col("two.tile")) & apart)
-    pairs = tile_pairs.select(F.explode("one.texts").alias("one"), F.col("two.texts").alias("others")).select(
-        "one", F.explode("others").alias("two")
-    )
-    return _ordered_pairs(pairs.filter("one.component <> two.component"), percent)
+    beside = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.tile") <= F.col("two.tile")) & apart)
+    pairs = alone.unionByName(beside.select(F.col("one.tile").alias("one"), F.col("two.tile").alias("two"))).distinct().checkpoint()
+    wanted = pairs.select(F.explode(F.array("one", "two")).alias("tile")).distinct()
+    chosen = members.join(wanted, "tile", "left_semi").select("doc_id", F.col("tile").alias("group")).checkpoint()
+    return open_groups(pairs, group_members(docs, chosen, width), percent)
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -264,12 +268,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     texts = spark.read.parquet(store)
 
     tiles = cut_buckets(texts).checkpoint()
-    compared = leader_pairs(tiles, percent).checkpoint()
-    links = confirm(compared, docs, width, percent).unionByName(shared_ids(worded, texts)).checkpoint()
-    components = connected_components(links)
-    rest = parted_pairs(tiles, components, percent).join(compared, ["a", "b"], "left_anti").checkpoint()
-    if not rest.isEmpty():
-        components = connected_components(links.unionByName(confirm(rest, docs, width, percent)))
+    links = confirm(leader_pairs(tiles, percent).checkpoint(), docs, width, percent).unionByName(shared_ids(worded, texts)).checkpoint()
+    rest = parted_links(tiles, connected_components(links), docs, width, percent)
+    components = connected_components(links.unionByName(rest))
 
     # The copies of one text look up its component in several parts, so that no task gets them all.
     part = lambda doc: F.pmod(F.xxhash64(doc), F.lit(COPY_PARTS)).cast("int")

@@ -48,8 +48,9 @@ GROUP_SHINGLES = 1 << 16
 
 #: Texts whose shingle sets a worker holds at once.
 SLICE_TEXTS = 500
-#: Cells of the matrices in which members of two groups are compared.
+#: Cells of the matrices in which members of two groups are compared, and members on a side of one.
 COMPARED_CELLS = 1 << 21
+COMPARED_MEMBERS = 1 << 10
 
 _MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
@@ -214,12 +215,18 @@ def _bitmaps(group: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(maps, np.uint8).reshape(len(group), -1), group.field("n_shingles").to_numpy()
 
 
-def linked_pairs(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray, percent: int):
-    """Indices (i, j) of sets that are similar enough, after the bound by the other side's union."""
+def linked_pairs(
+    left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray, percent: int, joined=lambda rows, columns: False
+) -> Iterator[np.ndarray]:
+    """Indices (i, j) of sets that are similar enough, in parts of bounded size.
+
+    Only members that pass the bound by the other side's union are compared.  Parts whose
+    rows and columns are all ``joined`` by then are left out.
+    """
     unions = np.unique(left), np.unique(right)
     shared = np.intersect1d(*unions, assume_unique=True)
     if not len(shared):
-        return np.empty((0, 2), np.int64)
+        return
 
     def opened(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         place = np.minimum(np.searchsorted(shared, codes), len(shared) - 1)
@@ -231,8 +238,6 @@ def linked_pairs(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, ri
 
     rows, row_owner, row_code = opened(left, left_sizes)
     columns, column_owner, column_code = opened(right, right_sizes)
-    if not len(rows) or not len(columns):
-        return np.empty((0, 2), np.int64)
 
     def matrix(members: np.ndarray, owner: np.ndarray, code: np.ndarray) -> np.ndarray:
         start, stop = np.searchsorted(owner, [members[0], members[-1] + 1])
@@ -243,36 +248,44 @@ def linked_pairs(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, ri
         dense[line[own], code[start:stop][own]] = 1
         return dense
 
-    step, found = max(1, COMPARED_CELLS // len(shared)), []
+    step = min(COMPARED_MEMBERS, max(1, COMPARED_CELLS // len(shared)))
     for i in range(0, len(rows), step):
         some = rows[i : i + step]
-        upper = matrix(some, row_owner, row_code)
+        upper = None
         for j in range(0, len(columns), step):
             others = columns[j : j + step]
+            if joined(some, others):
+                continue
+            upper = matrix(some, row_owner, row_code) if upper is None else upper
             both = np.rint(upper @ matrix(others, column_owner, column_code).T).astype(np.int64)
             either = left_sizes[some][:, None] + right_sizes[others][None, :] - both
             a, b = np.nonzero(100 * both >= percent * either)
-            found.append(np.column_stack([some[a], others[b]]))
-    return np.concatenate(found)
-
-
-def joining_links(pairs: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The pairs that join two parts that no earlier pair has joined."""
-    above: dict[int, int] = {}
-
-    def top(node: int) -> int:
-        while (parent := above.get(node, node)) != node:
-            above[node] = above.get(parent, parent)
-            node = parent
-        return node
-
-    kept = []
-    for a, b in pairs:
-        x, y = top(a), top(b)
-        if x != y:
-            above[max(x, y)] = min(x, y)
-            kept.append((a, b))
-    return kept
+            yield np.column_stack([some[a], others[b]])
+
+
+def joining_links(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], percent: int) -> np.ndarray:
+    """(a, b): as few links between the members (ids, codes, sizes) of two groups as join all that are linked."""
+    names, place = np.unique(np.concatenate([left[0], right[0]]), return_inverse=True)
+    rows, columns = place[: len(left[0])], place[len(left[0]) :]
+    root, kept = np.arange(len(names)), [np.empty((0, 2), np.int64)]
+
+    def joined(some: np.ndarray, others: np.ndarray) -> bool:
+        first = root[rows[some[0]]]
+        return bool((root[rows[some]] == first).all() and (root[columns[others]] == first).all())
+
+    for found in linked_pairs(*left[1:], *right[1:], percent, joined):
+        a, b = rows[found[:, 0]], columns[found[:, 1]]
+        while len(apart := np.flatnonzero(root[a] != root[b])):
+            a, b = a[apart], b[apart]
+            # Every part but the smallest hangs itself on a smaller one, by one of its links.
+            high, pick = np.unique(np.maximum(root[a], root[b]), return_index=True)
+            above = np.arange(len(names))
+            above[high] = np.minimum(root[a], root[b])[pick]
+            while (above[above] != above).any():
+                above = above[above]
+            root = above[root]
+            kept.append(np.column_stack([names[a[pick]], names[b[pick]]]))
+    return np.concatenate(kept)
 
 
 def open_groups(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -280,7 +293,7 @@ def open_groups(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = []
+            links = [np.empty((0, 2), np.int64)]
             for row in range(batch.num_rows):
                 sides = []
                 for name in ("left", "right"):
@@ -289,11 +302,9 @@ def open_groups(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame
                     sizes = np.diff(codes.offsets.to_numpy())
                     first, last = codes.offsets[0].as_py(), codes.offsets[-1].as_py()
                     sides.append((group.field("doc_id").to_numpy(), codes.values.to_numpy()[first:last], sizes))
-                (a, left, left_sizes), (b, right, right_sizes) = sides
-                found = linked_pairs(left, left_sizes, right, right_sizes, percent)
-                links += joining_links(zip(a[found[:, 0]].tolist(), b[found[:, 1]].tolist()))
-            columns = list(zip(*links)) or [[], []]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
+                links.append(joining_links(*sides, percent))
+            a, b = np.concatenate(links).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     rows = (
         pairs.join(members.select(F.col("group").alias("one"), F.col("members").alias("left")), "one")
@@ -341,7 +352,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("group")).distinct()
     chosen = groups.select("doc_id", "group").join(wanted, "group", "left_semi").checkpoint()
-    members = _members(docs, chosen, width)
+    members = group_members(docs, chosen, width)
     components = connected_components(open_groups(pairs, members, percent))
     of_class = classes.join(components, F.col("first") == F.col("node"), "left").select(
         "content", F.coalesce("component", "first").alias("component_id")
@@ -366,7 +377,7 @@ def keep_first_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80)
     return docs.filter(~near).unionByName(rest.select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
-def _members(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+def group_members(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     """(group, members): the whole shingle sets of each group's documents."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
