@@ -2,9 +2,9 @@
 
 Texts with equal shingle sets form a class with one representative.  Similar
 representatives are partitioned into groups of bounded size by their smallest
-shingle.  The matrix holds, for each leading shingle of a text (see Routing), the
-groups with such texts.  No union of a group is stored: it is made from the bitmaps
-of the members whenever two groups are compared.
+shingle.  Every group is stored with its members' shingles as bitmaps, and with the
+union of these.  The matrix holds, for each leading shingle of a text (see Routing),
+the groups with such texts.
 
 1. Routing: two sets that are similar enough share a shingle among the first few
    of each in one fixed order of all shingles, so only those enter the matrix.
@@ -45,6 +45,8 @@ COMMON_COUNT = 2
 COMMON_SHINGLES = 1 << 16
 #: Shingles of all members of a group together; a longer text is alone in its group.
 GROUP_SHINGLES = 1 << 16
+#: Parts in which a crowd of similar texts looks up into how many groups it is dealt.
+CROWD_PARTS = 16
 
 #: Texts whose shingle sets a worker holds at once.
 SLICE_TEXTS = 500
@@ -138,9 +140,8 @@ def bitmap(shingles: np.ndarray, percent: int) -> bytes:
     return np.packbits(marks).tobytes()
 
 
-def may_match(maps: np.ndarray, sizes: np.ndarray, others: np.ndarray, percent: int) -> bool:
-    """False if no set of these bitmaps can be similar to one in the union of the others."""
-    union = np.bitwise_or.reduce(others, axis=0)
+def may_match(maps: np.ndarray, sizes: np.ndarray, union: np.ndarray, percent: int) -> bool:
+    """False if no set of these bitmaps can be similar to one in a group with that union."""
     while len(union) > maps.shape[1]:
         union = union[: len(union) // 2] | union[len(union) // 2 :]
     while maps.shape[1] > len(union):
@@ -183,31 +184,48 @@ def partition_groups(sets: DataFrame) -> DataFrame:
     Sets with one smallest shingle and about one size belong together; a crowd
     is dealt into several groups.
     """
+    # A crowd looks up its number of groups in several parts, so that no task gets it whole.
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CROWD_PARTS)).cast("int")
     crowds = (
         sets.groupBy("least", "step")
         .agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("groups"))
         .filter("groups > 1")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CROWD_PARTS - 1))))
     )
     dealt = F.pmod(F.xxhash64("doc_id"), F.coalesce("groups", F.lit(1)))
-    return sets.join(crowds, ["least", "step"], "left").withColumn("group", F.xxhash64("least", "step", dealt))
+    rows = sets.withColumn("part", part).join(crowds, ["least", "step", "part"], "left")
+    return rows.withColumn("group", F.xxhash64("least", "step", dealt)).drop("part")
 
 
-def bound_groups(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def store_unions(groups: DataFrame) -> DataFrame:
+    """(group, maps, union): the bitmaps of each group's members, and of all their shingles together."""
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unions = [np.bitwise_or.reduce(_bitmaps(maps.values)[0], axis=0).tobytes() for maps in batch.column("maps")]
+            yield batch.append_column("union", pa.array(unions, pa.binary()))
+
+    maps = groups.groupBy("group").agg(F.collect_list(F.struct("n_shingles", "bits")).alias("maps"))
+    schema = "group bigint, maps array<struct<n_shingles: bigint, bits: binary>>, union binary"
+    store = fresh_dir(groups.sparkSession, "group-unions")
+    maps.mapInArrow(unite, schema).write.parquet(store)
+    return groups.sparkSession.read.parquet(store)
+
+
+def bound_groups(pairs: DataFrame, stored: DataFrame, percent: int) -> DataFrame:
     """The pairs of groups (one, two) in which each may hold a set similar to one of the other."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                (a, a_sizes), (b, b_sizes) = (_bitmaps(side.values) for side in (left, right))
-                kept.append(may_match(a, a_sizes, b, percent) and may_match(b, b_sizes, a, percent))
+            for left, left_union, right, right_union in zip(*(batch.column(i) for i in range(2, 6))):
+                unions = (np.frombuffer(union.as_py(), np.uint8) for union in (right_union, left_union))
+                kept.append(all(may_match(*_bitmaps(side.values), union, percent) for side, union in zip((left, right), unions)))
             yield batch.select(["one", "two"]).filter(pa.array(kept, pa.bool_()))
 
-    maps = groups.groupBy("group").agg(F.collect_list(F.struct("n_shingles", "bits")).alias("maps"))
-    rows = pairs.join(maps.select(F.col("group").alias("one"), F.col("maps").alias("left")), "one").join(
-        maps.select(F.col("group").alias("two"), F.col("maps").alias("right")), "two"
-    )
-    return rows.select("one", "two", "left", "right").mapInArrow(compare, "one bigint, two bigint")
+    side = lambda name, maps: stored.select(F.col("group").alias(name), F.col("maps").alias(maps), F.col("union").alias(f"{maps}_union"))
+    rows = pairs.join(side("one", "left"), "one").join(side("two", "right"), "two")
+    return rows.select("one", "two", "left", "left_union", "right", "right_union").mapInArrow(compare, "one bigint, two bigint")
 
 
 def _bitmaps(group: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
@@ -348,7 +366,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         & (F.abs(F.col("one.step") - F.col("two.step")) <= 1),
     ).select(F.col("one.group").alias("one"), F.col("two.group").alias("two"))
     crowded = groups.groupBy("group").count().filter("count > 1").select(F.col("group").alias("one"), F.col("group").alias("two"))
-    pairs = bound_groups(routed.distinct(), groups, percent).unionByName(crowded).checkpoint()
+    pairs = bound_groups(routed.distinct(), store_unions(groups), percent).unionByName(crowded).checkpoint()
 
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("group")).distinct()
     chosen = groups.select("doc_id", "group").join(wanted, "group", "left_semi").checkpoint()
