@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 REVISIT_BYTES = 1000
 SHARD_BYTES = 32 << 20
 FILE_BYTES = 8 << 20
+#: Tasks that read archives.
+MOST_READERS = 10_000
 #: Records carry the capture date given by the caller, never the time of writing.
 CAPTURE_DATE = "2020-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -229,7 +231,7 @@ def parse_records(stream) -> Iterator[tuple]:
 
 
 def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
-    """Every record of the listed files, read record by record: one task per file at most."""
+    """Every record of the listed files, read record by record; up to ``MOST_READERS`` files are read side by side."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
@@ -252,4 +254,6 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    return manifest.select("path").repartition("path").mapInArrow(read, RECORDS)
+    # File names are so few bytes that adaptive execution would give them all to one task; a stated number of tasks stays.
+    files = manifest.select("path")
+    return files.repartition(max(1, min(files.count(), MOST_READERS))).mapInArrow(read, RECORDS)
