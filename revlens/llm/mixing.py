@@ -9,8 +9,9 @@ blocks.  Nearly all documents are therefore taken whole, once or several times.
 Only one number per source and per shard reaches the driver; the shards of all
 sources together are at most ``MOST_SHARDS`` plus one per source.
 
-Documents without words have size 0 and nothing is taken from them.  Repeated
-rows count each on their own.
+Blocks have ``BLOCK_WORDS`` words, or fewer where a source is so small that whole
+blocks would miss its target.  Documents without words have size 0 and nothing is
+taken from them.  Repeated rows, and rows without a doc_id, count each on their own.
 """
 
 from __future__ import annotations
@@ -27,9 +28,13 @@ WEIGHTS = (5.0, 2.0, 1.0)
 #: No source gives more than this many passes over its words.
 MOST_PASSES = 3
 BLOCK_WORDS = 64
+#: The smallest target is at least so many blocks, unless a block has one word.
+LEAST_BLOCKS = 16
 SHARD_WORDS = 1_000_000
 MOST_SHARDS = 4096
 SEED = 17
+#: A document's columns, as one, on their way through the mix.
+ROW = "row"
 
 
 def word_count(text: str) -> Column:
@@ -82,31 +87,33 @@ def apportion(seats: int, weights: list[float], most: list[int]) -> list[int]:
     return held
 
 
-def blocks_in(words: int) -> int:
+def blocks_in(words: int, block: int) -> int:
     """A shard's words are cut into this many blocks, equal to within a word."""
-    return max(1, round(words / BLOCK_WORDS)) if words else 0
+    return max(1, round(words / block)) if words else 0
 
 
-def plan_sources(sized: DataFrame, seed: int = SEED) -> DataFrame:
-    """(source, shards, source_size, target, blocks): the quota of each source, in blocks."""
+def plan_sources(sized: DataFrame) -> tuple[DataFrame, int]:
+    """(source, shards, source_size, target, blocks), the quota of each source in blocks; and the words of a block."""
     spark = sized.sparkSession
     sums = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
     sums = sorted(((r["source"], r["size"]) for r in sums), key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [size for _, size in sums]
     targets = fill_targets(sizes, [WEIGHTS[i % len(WEIGHTS)] for i in range(len(sums))])
     total = sum(sizes)
+    block = max(1, min(BLOCK_WORDS, int(min((t for t in targets if t), default=0)) // LEAST_BLOCKS))
     per_shard = max(SHARD_WORDS, total / MOST_SHARDS)
-    quotas = apportion(round(total / BLOCK_WORDS), targets, [math.ceil(MOST_PASSES * s / BLOCK_WORDS) for s in sizes])
-    return spark.createDataFrame(
+    quotas = apportion(round(total / block), targets, [math.ceil(MOST_PASSES * s / block) for s in sizes])
+    plan = spark.createDataFrame(
         [
             (source, max(1, math.ceil(size / per_shard)), size, target, quota)
             for (source, size), target, quota in zip(sums, targets, quotas)
         ],
         "source string, shards bigint, source_size bigint, target double, blocks bigint",
     )
+    return plan, block
 
 
-def plan_shards(placed: DataFrame) -> DataFrame:
+def plan_shards(placed: DataFrame, block: int) -> DataFrame:
     """(source, shard, words, cuts, quota): each source's blocks dealt to its shards."""
     rows = (
         placed.groupBy("source", "shard")
@@ -119,31 +126,36 @@ def plan_shards(placed: DataFrame) -> DataFrame:
     plan = []
     for source, shards in by_source.items():
         words = [row["words"] for row in shards]
-        cuts = [blocks_in(w) for w in words]
-        quotas = apportion(shards[0]["blocks"], [float(w) for w in words], [MOST_PASSES * c for c in cuts])
-        plan += [(source, row["shard"], w, c, q) for row, w, c, q in zip(shards, words, cuts, quotas)]
+        cuts = [blocks_in(w, block) for w in words]
+        most = [math.ceil(MOST_PASSES * w / block) for w in words]
+        quotas = apportion(shards[0]["blocks"], [float(w) for w in words], most)
+        # A small shard's own blocks may be shorter or longer than others: as many of them as hold the same words.
+        own = [min(MOST_PASSES * c, round(q * block * c / w)) if w else 0 for q, c, w in zip(quotas, cuts, words)]
+        plan += [(source, row["shard"], w, c, q) for row, w, c, q in zip(shards, words, cuts, own)]
     return placed.sparkSession.createDataFrame(
         plan, "source string, shard bigint, words bigint, cuts bigint, quota bigint"
     )
 
 
-def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """(row columns of ``docs`` without text, size, source_size, target, taken_from, taken).
+def _sized(docs: DataFrame, *more: Column) -> DataFrame:
+    return docs.select("doc_id", "source", F.xxhash64("text").alias("content"), word_count("text").alias("size"), *more)
 
-    ``docs`` has doc_id, source and text.  ``taken`` counts the words that the
-    mix takes from a document, repeats included; the part beyond whole passes is
-    a run of words that begins after ``taken_from`` words.
-    """
-    sized = docs.select("doc_id", "source", F.xxhash64("text").alias("content"), word_count("text").alias("size"))
-    sized = sized.checkpoint()
-    sources = F.broadcast(plan_sources(sized, seed)).alias("s")
-    order = F.xxhash64(F.lit(seed), "d.doc_id", "d.content")
-    placed = sized.alias("d").join(sources, F.col("d.source").eqNullSafe(F.col("s.source"))).select(
-        "d.*", "s.source_size", "s.target", "s.blocks", order.alias("place"),
-        F.pmod(F.xxhash64(F.lit(seed + 1), "d.doc_id"), F.col("s.shards")).alias("shard"),
-    )
-    shards = F.broadcast(plan_shards(placed)).alias("q")
-    rows = placed.alias("p").join(
+
+def _mixed(docs: DataFrame, seed: int, *more: Column) -> DataFrame:
+    """The columns of ``mix_sources``, and ``more`` of the same rows."""
+    sized = _sized(docs).checkpoint()
+    plan, block = plan_sources(sized)
+    sources = F.broadcast(plan).alias("s")
+
+    def place(rows: DataFrame) -> DataFrame:
+        return rows.alias("d").join(sources, F.col("d.source").eqNullSafe(F.col("s.source"))).select(
+            "d.*", "s.source_size", "s.target", "s.blocks", F.xxhash64(F.lit(seed), "d.doc_id", "d.content").alias("place"),
+            F.pmod(F.xxhash64(F.lit(seed + 1), "d.doc_id"), F.col("s.shards")).alias("shard"),
+        )
+
+    shards = F.broadcast(plan_shards(place(sized), block)).alias("q")
+    # Further columns are read again rather than stored.
+    rows = place(_sized(docs, *more) if more else sized).alias("p").join(
         shards, F.col("p.source").eqNullSafe(F.col("q.source")) & (F.col("p.shard") == F.col("q.shard"))
     ).select("p.*", "q.words", "q.cuts", "q.quota")
 
@@ -164,10 +176,19 @@ def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
     return rows.select(
         "doc_id", "source", "content", "size", "source_size", "target",
         F.expr("if(stop > run_start and start < run_start, run_start - start, 0)").alias("taken_from"),
-        (passes * F.col("size") + in_run + in_wrap).alias("taken"),
+        (passes * F.col("size") + in_run + in_wrap).alias("taken"), *([ROW] if more else []),
     )
 
 
+def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
+    """(doc_id, source, content, size, source_size, target, taken_from, taken) for every row of (doc_id, source, text).
+
+    ``taken`` counts the words that the mix takes from a document, repeats included; the
+    part beyond whole passes is a run of words that begins after ``taken_from`` words.
+    """
+    return _mixed(docs, seed)
+
+
 def take_mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """The rows of ``docs`` that the mix is made of, with the same columns.
 
@@ -175,17 +196,10 @@ def take_mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     shard at which a run of blocks begins or ends also appear with just the
     words taken from them.
     """
-    mixed = mix_sources(docs, seed).filter("taken > 0").select("doc_id", "content", "size", "taken_from", "taken").distinct()
-    rows = docs.alias("d").join(
-        mixed.alias("m"), (F.col("d.doc_id") == F.col("m.doc_id")) & (F.xxhash64("d.text") == F.col("m.content"))
-    )
-    copies = F.explode(F.expr("sequence(1L, cast(ceil(m.taken / m.size) as bigint))")).alias("copy")
-    whole = F.col("copy") * F.col("m.size") <= F.col("m.taken")
-    words = F.regexp_extract_all("d.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    part = F.array_join(
-        F.slice(F.concat(words, words), (F.col("m.taken_from") + 1).cast("int"), (F.col("m.taken") % F.col("m.size")).cast("int")), ""
-    )
-    text = F.when(whole, F.col("d.text")).otherwise(part)
-    return rows.select("d.*", "m.*", copies).select(
-        *[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
-    )
+    mixed = _mixed(docs, seed, F.struct("*").alias(ROW)).filter("taken > 0")
+    rows = mixed.select("size", "taken_from", "taken", ROW, F.explode(F.expr("sequence(1L, cast(ceil(taken / size) as bigint))")).alias("pass"))
+    text = F.col(ROW)["text"]
+    words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    part = F.array_join(F.slice(F.concat(words, words), (F.col("taken_from") + 1).cast("int"), (F.col("taken") % F.col("size")).cast("int")), "")
+    taken = F.when(F.col("pass") * F.col("size") <= F.col("taken"), text).otherwise(part)
+    return rows.select(*[(taken if c == "text" else F.col(ROW)[c]).alias(c) for c in docs.columns])
