@@ -28,6 +28,8 @@ SHARD_VECTORS = 8192
 BLOCK_QUERIES = 4096
 PRUNING_FACTOR = 1.0
 SEED = 5
+#: Cosines that differ by less may be equal but for rounding.
+TIE = 1e-12
 
 
 class VantageTree:
@@ -95,17 +97,24 @@ def nearest_in_shard(queries: pd.DataFrame, vectors: pd.DataFrame, most: int, fa
     asked, known = np.stack(queries["vector"]), np.stack(vectors["vector"])
     query_ids, ids = queries["id"].to_numpy(), vectors["id"].to_numpy()
     asked_norm, known_norm = np.linalg.norm(asked, axis=1), np.linalg.norm(known, axis=1)
+    points, directions = asked / asked_norm[:, None], known / known_norm[:, None]
+    tree = VantageTree(directions)
     # Room for the query itself and for all kept copies of the last vector.
-    room = 2 * most + 2
-    tree = VantageTree(known / known_norm[:, None])
-    rows = tree.search(asked / asked_norm[:, None], room, factor)
-    query, place = np.nonzero(rows >= 0)
-    row = rows[query, place]
-    other = ids[row] != query_ids[query]
-    query, row = query[other], row[other]
-    score = np.einsum("ij,ij->i", asked[query], known[row]) / (asked_norm[query] * known_norm[row])
-    found = pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[row], "score": score})
-    found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    room, waiting, found = 2 * most + 2, np.arange(len(asked)), []
+    while len(waiting):
+        rows = tree.search(points[waiting], room, factor)
+        place, column = np.nonzero((rows >= 0) & (ids[rows] != query_ids[waiting][:, None]))
+        query, row = waiting[place], rows[place, column]
+        score = np.einsum("ij,ij->i", asked[query], known[row]) / (asked_norm[query] * known_norm[row])
+        scores = np.full(rows.shape, np.inf)
+        scores[place, column] = score
+        # Where the farthest found is as near as the last one wanted, more may be, with smaller ids.
+        last = -np.sort(-np.where(np.isinf(scores), -np.inf, scores), axis=1)[:, most - 1]
+        tied = (rows >= 0).all(axis=1) & (scores.min(axis=1) >= last - TIE)
+        done = ~tied[place]
+        found.append(pd.DataFrame({"query_id": query_ids[query[done]], "vec_id": ids[row[done]], "score": score[done]}))
+        room, waiting = 4 * room, waiting[tied]
+    found = pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
     return found.groupby("query_id", sort=False).head(most)
 
 
