@@ -2,14 +2,15 @@
 
 Every value that passes its check (the check digits of a card number or IBAN, an
 address's octets, a date's calendar) is permuted under a key by a Feistel network over the
-values of its own format.  Equal values get equal pseudonyms in every document,
-different values stay different, and a pseudonym passes the same check.
+values of its own format.  Equal values get equal pseudonyms in every document, however
+their digits are grouped; different values stay different, and a pseudonym passes the same
+check.  The key is a literal of the query, so it can be read in its plan and event log.
 
 Covered are:
 
 * e-mail addresses (the part before the @) and IPv4 addresses;
 * dates as 2020-12-31, 31.12.2020 and 12/31/2020;
-* social security numbers as 123-45-6789, and card numbers of 13 to 19 digits;
+* social security numbers as 123-45-6789, issued or not, and card numbers of 13 to 19 digits;
 * phone numbers with a plus sign and 8 to 15 digits in any grouping, and those
   of ten digits grouped 3-3-4 without one; other national forms are not found;
 * IBANs of the countries in ``IBAN_LENGTHS``, in one piece or in groups.
@@ -50,6 +51,9 @@ INTERNATIONAL = (
     rf"|[1-9](?:{NO_OTHER}{GAP}[0-9]){{7,14}})(?![0-9])"
 )
 
+#: Calling codes of countries have one digit, two as listed, or else three.
+COUNTRY_CODE = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+
 #: Countries by the length of their IBANs.
 IBAN_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -147,10 +151,23 @@ def _date(value: Column, pattern: str, key: str) -> Column:
     return F.when(day.between(0, DATE_PARTS[0] * DATE_PARTS[1] - 1), F.date_format(mixed, pattern)).otherwise(value)
 
 
+def _bare(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9A-Z]", "")
+
+
+def _regrouped(bare: Column, value: Column) -> Column:
+    """``bare`` with the signs between its digits and letters that ``value`` has."""
+    fill = lambda state, char: F.when(
+        char.rlike("[0-9A-Z]"),
+        F.struct(F.concat(state["done"], F.substring(state["rest"], 1, 1)).alias("done"), F.substr(state["rest"], F.lit(2)).alias("rest")),
+    ).otherwise(F.struct(F.concat(state["done"], char).alias("done"), state["rest"].alias("rest")))
+    return F.aggregate(F.split(value, ""), F.struct(F.lit("").alias("done"), bare.alias("rest")), fill)["done"]
+
+
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted; the last is the check digit that fits them."""
-    digits = F.regexp_replace(value, "[^0-9]", "")
-    body = F.array(permute_text(F.substr(value, F.lit(1), F.char_length(value) - 1), key))
+    digits = _bare(value)
+    body = F.array(permute_text(F.substr(digits, F.lit(1), F.char_length(digits) - 1), key))
     fitted = F.transform(
         body,
         lambda b: F.concat(
@@ -158,13 +175,13 @@ def _card(value: Column, key: str) -> Column:
             F.get(
                 F.filter(
                     F.sequence(F.lit(0), F.lit(9)),
-                    lambda last: F.call_function("luhn_check", F.concat(F.regexp_replace(b, "[^0-9]", ""), last.cast("string"))),
+                    lambda last: F.call_function("luhn_check", F.concat(b, last.cast("string"))),
                 ),
                 F.lit(0),
             ).cast("string"),
         ),
     )
-    return F.when(F.call_function("luhn_check", digits), F.get(fitted, F.lit(0))).otherwise(value)
+    return F.when(F.call_function("luhn_check", digits), _regrouped(F.get(fitted, F.lit(0)), value)).otherwise(value)
 
 
 def _remainder(text: Column) -> Column:
@@ -179,20 +196,22 @@ def _remainder(text: Column) -> Column:
 
 def _iban(value: Column, key: str) -> Column:
     """The country stays, the account is permuted, and the check digits are those that fit it."""
-    plain = lambda account: F.regexp_replace(account, "[^0-9A-Z]", "")
-    country, check, account = F.substring(value, 1, 2), F.substring(value, 3, 2), F.substr(value, F.lit(5))
+    bare = _bare(value)
+    country, check, account = F.substring(bare, 1, 2), F.substring(bare, 3, 2), F.substr(bare, F.lit(5))
     fitted = F.transform(
         F.array(permute_text(account, key)),
-        lambda a: F.concat(
-            country, F.lpad((98 - _remainder(F.concat(plain(a), country, F.lit("00")))).cast("string"), 2, "0"), a
-        ),
+        lambda a: F.concat(country, F.lpad((98 - _remainder(F.concat(a, country, F.lit("00")))).cast("string"), 2, "0"), a),
     )
-    return F.when(_remainder(F.concat(plain(account), country, check)) == 1, F.get(fitted, F.lit(0))).otherwise(value)
+    return F.when(_remainder(F.concat(account, country, check)) == 1, _regrouped(F.get(fitted, F.lit(0)), value)).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ \u00A0\u202F./()-])", 0)
-    return F.concat(country, permute_text(F.substr(value, F.char_length(country) + 1), key))
+    """The country code stays; so does a (0), which is only dialled within the country."""
+    shown = F.replace(value, F.lit("(0)"), F.lit("\u0001"))
+    bare = _bare(shown)
+    country = F.when(value.startswith("+"), F.regexp_extract(bare, COUNTRY_CODE, 0)).otherwise("")
+    mixed = F.concat(country, permute_text(F.substr(bare, F.char_length(country) + 1), key))
+    return F.replace(_regrouped(mixed, shown), F.lit("\u0001"), F.lit("(0)"))
 
 
 def pseudonym(value: Column, key: str) -> Column:
