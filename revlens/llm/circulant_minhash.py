@@ -199,11 +199,9 @@ def parted_links(tiles: DataFrame, components: DataFrame, docs: DataFrame, width
     Tiles of equal texts, as near copies have them in many bands, are one.
     """
     tiles = tiles.filter("open or size(texts) > 2").withColumn("tile", F.xxhash64("texts")).select("bucket", "tile", "open", "texts.doc")
-    members = tiles.select("tile", F.explode("doc").alias("doc_id")).distinct()
-    component = F.coalesce("component", "doc_id")
-    held = members.join(components, F.col("doc_id") == F.col("node"), "left").groupBy("tile").agg(
-        F.min(component).alias("low"), F.max(component).alias("high")
-    )
+    members = tiles.select("tile", F.explode("doc").alias("doc_id")).distinct().join(components, F.col("doc_id") == F.col("node"), "left")
+    members = members.select("tile", "doc_id", F.coalesce("component", "doc_id").alias("part")).checkpoint()
+    held = members.groupBy("tile").agg(F.min("part").alias("low"), F.max("part").alias("high"))
     tiles = tiles.drop("doc").join(held, "tile").checkpoint()
     alone = tiles.filter("not open and low < high").select(F.col("tile").alias("one"), F.col("tile").alias("two"))
     opened = tiles.filter("open")
@@ -214,7 +212,7 @@ def parted_links(tiles: DataFrame, components: DataFrame, docs: DataFrame, width
     beside = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.tile") <= F.col("two.tile")) & apart)
     pairs = alone.unionByName(beside.select(F.col("one.tile").alias("one"), F.col("two.tile").alias("two"))).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("tile")).distinct()
-    chosen = members.join(wanted, "tile", "left_semi").select("doc_id", F.col("tile").alias("group")).checkpoint()
+    chosen = members.join(wanted, "tile", "left_semi").select("doc_id", "part", F.col("tile").alias("group")).checkpoint()
     return open_groups(pairs, group_members(docs, chosen, width), percent)
 
 

@@ -282,16 +282,20 @@ def linked_pairs(
 
 
 def joining_links(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], percent: int) -> np.ndarray:
-    """(a, b): as few links between the members (ids, codes, sizes) of two groups as join all that are linked."""
-    names, place = np.unique(np.concatenate([left[0], right[0]]), return_inverse=True)
+    """(a, b): as few links between the members (ids, parts, codes, sizes) of two groups as join all that are linked.
+
+    Members with one part are joined from the start.
+    """
+    names, first, place = np.unique(np.concatenate([left[0], right[0]]), return_index=True, return_inverse=True)
     rows, columns = place[: len(left[0])], place[len(left[0]) :]
-    root, kept = np.arange(len(names)), [np.empty((0, 2), np.int64)]
+    _, least, part = np.unique(np.concatenate([left[1], right[1]])[first], return_index=True, return_inverse=True)
+    root, kept = least[part], [np.empty((0, 2), np.int64)]
 
     def joined(some: np.ndarray, others: np.ndarray) -> bool:
         first = root[rows[some[0]]]
         return bool((root[rows[some]] == first).all() and (root[columns[others]] == first).all())
 
-    for found in linked_pairs(*left[1:], *right[1:], percent, joined):
+    for found in linked_pairs(*left[2:], *right[2:], percent, joined):
         a, b = rows[found[:, 0]], columns[found[:, 1]]
         while len(apart := np.flatnonzero(root[a] != root[b])):
             a, b = a[apart], b[apart]
@@ -307,7 +311,7 @@ def joining_links(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], p
 
 
 def open_groups(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """(a, b): links between the members of each pair of groups (one, two)."""
+    """(a, b): links that join members of each pair of groups (one, two) with different parts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -319,7 +323,8 @@ def open_groups(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame
                     codes = group.field("shingles")
                     sizes = np.diff(codes.offsets.to_numpy())
                     first, last = codes.offsets[0].as_py(), codes.offsets[-1].as_py()
-                    sides.append((group.field("doc_id").to_numpy(), codes.values.to_numpy()[first:last], sizes))
+                    ids = (group.field(name).to_numpy() for name in ("doc_id", "part"))
+                    sides.append((*ids, codes.values.to_numpy()[first:last], sizes))
                 links.append(joining_links(*sides, percent))
             a, b = np.concatenate(links).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -369,7 +374,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     pairs = bound_groups(routed.distinct(), store_unions(groups), percent).unionByName(crowded).checkpoint()
 
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("group")).distinct()
-    chosen = groups.select("doc_id", "group").join(wanted, "group", "left_semi").checkpoint()
+    chosen = groups.select("doc_id", F.col("doc_id").alias("part"), "group").join(wanted, "group", "left_semi").checkpoint()
     members = group_members(docs, chosen, width)
     components = connected_components(open_groups(pairs, members, percent))
     of_class = classes.join(components, F.col("first") == F.col("node"), "left").select(
@@ -396,17 +401,16 @@ def keep_first_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80)
 
 
 def group_members(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
-    """(group, members): the whole shingle sets of each group's documents."""
+    """(group, members): the whole shingle sets of each group's documents; ``chosen`` has doc_id, part and group."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             sets = [shingle_set(text.as_py() or "", width).view(np.int64) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("group"), batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                ["group", "doc_id", "shingles"],
+                [*(batch.column(i) for i in range(3)), pa.array(sets, pa.list_(pa.int64()))], ["group", "doc_id", "part", "shingles"]
             )
 
     near = docs.filter(may_be_in(chosen.select("doc_id"), "doc_id"))
-    rows = near.join(chosen, "doc_id").select("group", "doc_id", "text")
-    sets = rows.mapInArrow(read, "group bigint, doc_id bigint, shingles array<bigint>")
-    return sets.groupBy("group").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members"))
+    rows = near.join(chosen, "doc_id").select("group", "doc_id", "part", "text")
+    sets = rows.mapInArrow(read, "group bigint, doc_id bigint, part bigint, shingles array<bigint>")
+    return sets.groupBy("group").agg(F.collect_list(F.struct("doc_id", "part", "shingles")).alias("members"))
