@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.llm.batches import TEXTS, rows_at_once
 from revlens.llm.components import connected_components
 from revlens.llm.membership import may_be_in
 from revlens.llm.near_duplicates import GROUP_SHINGLES, group_members, open_groups, shingle_set
@@ -34,8 +35,9 @@ from revlens.session import fresh_dir
 
 BANDS = 40
 BAND_ROWS = 6
-#: Places over which both permutations run.
-PLACES = 1 << 20
+#: Places over which both permutations run.  Texts with more shingles than this fill them all,
+#: so they are compared more often than their likeness asks for; no link depends on it.
+PLACES = 1 << 18
 #: Shingles whose coordinates are computed together.
 BLOCK_SHINGLES = 1 << 16
 #: Texts of one bucket that share a leader.
@@ -65,7 +67,7 @@ def signatures(sets: list[np.ndarray], permutation: np.ndarray) -> np.ndarray:
     start = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
     found = np.empty((BANDS * BAND_ROWS, len(sets)), np.uint32)
     for shift in range(len(found)):
-        np.minimum.reduceat(permutation[shift : shift + PLACES].take(places), start, out=found[shift])
+        np.minimum.reduceat(permutation[shift : shift + PLACES].take(places, mode="clip"), start, out=found[shift])
     return found
 
 
@@ -255,7 +257,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     store = fresh_dir(spark, "sketches")
-    sketch(docs, width).write.parquet(store)
+    with rows_at_once(spark, TEXTS):
+        sketch(docs, width).write.parquet(store)
     rows = spark.read.parquet(store)
 
     worded = rows.filter("n_shingles > 0 and doc_id is not null")

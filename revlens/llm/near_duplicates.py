@@ -33,6 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.llm.batches import GROUPS, TEXTS, rows_at_once
 from revlens.llm.components import connected_components
 from revlens.llm.membership import may_be_in
 from revlens.session import fresh_dir
@@ -334,7 +335,8 @@ def open_groups(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame
         .join(members.select(F.col("group").alias("two"), F.col("members").alias("right")), "two")
         .select("left", "right")
     )
-    return rows.mapInArrow(compare, "a bigint, b bigint")
+    with rows_at_once(pairs.sparkSession, GROUPS):
+        return rows.mapInArrow(compare, "a bigint, b bigint").checkpoint()
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -346,7 +348,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     store = fresh_dir(spark, "shingle-sets")
-    describe_sets(docs, common_shingles(docs, width), width, percent).write.parquet(store)
+    with rows_at_once(spark, TEXTS):
+        describe_sets(docs, common_shingles(docs, width), width, percent).write.parquet(store)
     sets = spark.read.parquet(store)
     worded = sets.filter("n_shingles > 0")
     classes = worded.groupBy("content").agg(F.min("doc_id").alias("first"))
@@ -371,12 +374,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         & (F.abs(F.col("one.step") - F.col("two.step")) <= 1),
     ).select(F.col("one.group").alias("one"), F.col("two.group").alias("two"))
     crowded = groups.groupBy("group").count().filter("count > 1").select(F.col("group").alias("one"), F.col("group").alias("two"))
-    pairs = bound_groups(routed.distinct(), store_unions(groups), percent).unionByName(crowded).checkpoint()
+    with rows_at_once(spark, GROUPS):
+        pairs = bound_groups(routed.distinct(), store_unions(groups), percent).unionByName(crowded).checkpoint()
 
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("group")).distinct()
     chosen = groups.select("doc_id", F.col("doc_id").alias("part"), "group").join(wanted, "group", "left_semi").checkpoint()
-    members = group_members(docs, chosen, width)
-    components = connected_components(open_groups(pairs, members, percent))
+    components = connected_components(open_groups(pairs, group_members(docs, chosen, width), percent))
     of_class = classes.join(components, F.col("first") == F.col("node"), "left").select(
         "content", F.coalesce("component", "first").alias("component_id")
     )
