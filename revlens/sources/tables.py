@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions.text import NULL_SENTINELS, null_sentinels
+from revlens.sources.csv_records import read_csv
 
 HOTEL_REVIEWS = T.StructType(
     [
@@ -113,11 +114,9 @@ def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
     breaks, doubled quotes and outer spaces; empty texts become null, quoted or
     not.  A missing-value sentinel in a number column becomes null; any other
     text there is an error, and so are files with different headers and records
-    with more or fewer fields than their header.
+    with more or fewer fields than their header.  Large files are read by many tasks.
     """
-    # Spark checks a record's length only when it parses all of its fields.
-    strict = spark.read.option("mode", "FAILFAST").option("columnPruning", False).option("enforceSchema", False)
-    rows = strict.csv(path, header=True, multiLine=True, quote='"', escape='"')
+    rows = read_csv(spark, path)
     require_columns(rows, HOTEL_REVIEWS)
     columns = []
     for field in HOTEL_REVIEWS.fields:

@@ -6,6 +6,7 @@ from pyspark.testing import assertDataFrameEqual
 
 from revlens.operators.prepare import nullify_sentinels, wide_to_long
 from revlens.session import fresh_dir
+from revlens.sources import csv_records
 from revlens.sources.tables import HOTEL_REVIEWS, read_review_csv, read_table
 
 KEPT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -36,3 +37,37 @@ def test_odd_texts_sentinels_and_missing_columns(spark):
     wide.drop("Tags").write.options(**KEPT).csv(narrow)
     with pytest.raises(ValueError, match="Tags"):
         read_review_csv(spark, narrow)
+
+
+def test_a_large_file_is_read_by_many_tasks(spark):
+    # Made-up reviews whose quoted texts cross one split or several.
+    texts = [f'{i} said "a, b"\n\n' + "line\n" * (i % 7) * (300 if i % 50 == 0 else 1) + "\r\nend" for i in range(400)]
+    blank = dict.fromkeys(HOTEL_REVIEWS.names)
+    rows = [tuple({**blank, "review_id": i, "Tags": "x", "Negative_Review": t}.values()) for i, t in enumerate(texts)]
+    path = fresh_dir(spark, "export")
+    spark.createDataFrame(rows, HOTEL_REVIEWS).coalesce(1).write.options(**KEPT).csv(path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        found = read_review_csv(spark, path)
+        lines, splits = csv_records.read_splits(spark, path)
+        assert splits.filter("inside").count() > 20 and lines.rdd.getNumPartitions() > 20
+        assert [(r.review_id, r.Negative_Review) for r in found.orderBy("review_id").collect()] == list(enumerate(texts))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+@pytest.mark.parametrize("lines", [["a,b", "1,2,3"], ["a,b", "1"], ["a,b", '1,"2']])
+def test_records_that_do_not_fit_their_header_are_errors(spark, lines):
+    path = fresh_dir(spark, "export")
+    spark.createDataFrame([("\n".join(lines),)], "value string").write.text(path)
+    with pytest.raises(Exception, match="(?i)malformed|not closed"):
+        csv_records.read_csv(spark, path).collect()
+
+
+def test_files_with_different_headers_are_an_error(spark):
+    path = fresh_dir(spark, "export")
+    for header in ("a,b", "b,a"):
+        spark.createDataFrame([(f"{header}\n1,2",)], "value string").write.mode("append").text(path)
+    with pytest.raises(Exception, match="header"):
+        csv_records.read_csv(spark, path).collect()
