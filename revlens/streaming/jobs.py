@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,9 @@ from revlens.sources.tables import EXPERIMENT_RUNS, HOTEL_REVIEWS, REVIEW_DOCS
 
 # Files per micro-batch: bounds the work of one batch however much is waiting.
 MAX_FILES_PER_BATCH = 64
+# First hexadecimal digits of an _id that name its key range.
+KEY_DIGITS = 3
+STORED_DOCS = T.StructType([*REVIEW_DOCS.fields, T.StructField("key_range", T.StringType())])
 
 
 def file_stream(
@@ -59,28 +62,46 @@ def _run(writer) -> None:
 # ------------------------------------------------------------ collection load
 
 
+def key_range() -> Column:
+    """The range of keys that an _id belongs to.  Ids begin with their load time, so this is a span of 12 days."""
+    return F.substring("_id", 1, KEY_DIGITS)
+
+
+def stored_ids(spark: SparkSession, target: str, ranges: list[str]) -> DataFrame:
+    """The stored ids in some key ranges; files of other ranges are not opened."""
+    stored = spark.read.schema(STORED_DOCS).parquet(target)
+    return stored.filter(F.col("key_range").isin(ranges)).select("_id")
+
+
 def _append_new_documents(batch: DataFrame, batch_id: int, target: str) -> None:
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(["_id"])
+    batch = batch.dropDuplicates(["_id"]).withColumn("key_range", key_range()).persist()
+    # A range per 12 days of load time, so this list stays short.
+    ranges = [row[0] for row in batch.select("key_range").distinct().collect()]
+    fresh = batch
     try:
-        stored = spark.read.parquet(target).select("_id")
-        fresh = fresh.join(stored, "_id", "left_anti")
+        fresh = batch.join(stored_ids(spark, target, ranges), "_id", "left_anti")
     except AnalysisException as err:
         if not storage.is_absent(err):
             raise
-    fresh.write.mode("append").parquet(target)
+    fresh.repartitionByRange("_id").write.mode("append").partitionBy("key_range").parquet(target)
+    batch.unpersist()
 
 
 def collection_stream_load(
     spark: SparkSession, source: str, target: str, checkpoint: str, pattern: str = "*.parquet"
 ) -> DataFrame:
-    """Append each arriving document to the collection unless its _id is stored already."""
+    """Append each arriving document to the collection unless its _id is stored already.
+
+    The collection is laid out by key range, so a batch reads the ids of its own
+    ranges only, late ones included, however large the collection has grown.
+    """
     stream = file_stream(spark, source, REVIEW_DOCS, pattern).select("_id", "Review", "Sentiment")
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, i: _append_new_documents(df, i, target)
     )
     _run(writer)
-    return spark.read.schema(REVIEW_DOCS).parquet(target)
+    return spark.read.schema(STORED_DOCS).parquet(target).select(*REVIEW_DOCS.names)
 
 
 # ------------------------------------------------------------------ prepare

@@ -1,11 +1,15 @@
 """Stored tables keep their texts, and streams read tables of one or many files alike."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
 from revlens.plans import streams, workflow
 from revlens.session import fresh_dir
 from revlens.sources import storage
+from revlens.sources.tables import REVIEW_DOCS
+from revlens.streaming import jobs
 
 RUNS = "run_id bigint, pipeline string, auc int, timing bigint, recorded_at timestamp"
 
@@ -34,6 +38,50 @@ def test_run_store_survives_a_stop_before_the_new_state_is_complete(spark):
     assert [r.run_id for r in storage.record_runs(run(2, 910), store).collect()] == [2]
 
 
+def test_two_writers_of_run_records_leave_one_per_pipeline(spark):
+    store = fresh_dir(spark, "runs")
+    run = lambda i: spark.sql(f"select {i}L run_id, 'hashed' pipeline, 900 auc, 5L timing, timestamp'2024-01-0{i} 00:00:00' recorded_at")
+    storage.record_runs(run(1), store)
+    # Two more writers, side by side; the later one holds the earlier record.
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda i: storage.record_runs(run(i), store).count(), (3, 2)))
+    assert [r.run_id for r in storage.read_run_state(spark, store).collect()] == [3]
+
+
+def test_a_half_written_class_table_is_built_again(spark):
+    rows = spark.range(50).select(F.col("id").alias("review_id"), F.lit("a text").alias("review"), (F.col("id") % 2).cast("int").alias("label"))
+    want = sorted(map(tuple, rows.select("review_id", "label", "review").collect()))
+    builds = []
+    build = lambda: builds.append(1) or rows
+    root = fresh_dir(spark, "stopped")
+    # One table is finished; of the other only some rows were written when the build stopped.
+    storage.write_class_tables(rows, root, ["positive"])
+    storage.write_class_files(rows.limit(9), root, "negative")
+    for expected in (True, False):
+        found, built = storage.read_or_build_class_tables(spark, root, build)
+        assert sorted(map(tuple, found.collect())) == want and built == expected
+    assert len(builds) == 1
+    empty = fresh_dir(spark, "empty")
+    storage.write_class_tables(rows.limit(0), empty)
+    found, built = storage.read_or_build_class_tables(spark, empty, build)
+    assert not built and found.count() == 0
+
+
+def test_a_load_reads_stored_ids_of_its_own_ranges_only(spark):
+    source, target, checkpoint = (fresh_dir(spark, name) for name in ("arriving", "collection", "progress"))
+    doc = lambda day, i: (f"{0x5E000000 + day * 86400:08x}{i:016x}", f"text {i}", i % 2)
+
+    def load(docs):
+        spark.createDataFrame(docs, REVIEW_DOCS).coalesce(1).write.mode("append").parquet(source)
+        return sorted(map(tuple, jobs.collection_stream_load(spark, source, target, checkpoint).collect()))
+
+    first = [doc(day, i) for day in (0, 40, 80) for i in range(20)]
+    assert load(first) == sorted(first)
+    # A late document, one that is stored already, and one that comes twice.
+    assert load([doc(40, 99), first[0], doc(81, 1), doc(81, 1)]) == sorted([*first, doc(40, 99), doc(81, 1)])
+    assert jobs.stored_ids(spark, target, [doc(40, 0)[0][: jobs.KEY_DIGITS]]).count() == 21
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
