@@ -26,7 +26,9 @@ from pyspark.ml.feature import (
     StringIndexer,
     Tokenizer,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +46,8 @@ MIN_DOC_FREQ = 5
 VOCABULARY_SIZE = 2500
 # Sub-groups per group for top-k ranking, so one hot group is ranked by many tasks.
 TOP_K_SALT = 64
+# Parts in which the document frequencies of all tasks are summed first.
+IDF_PARTS = 64
 
 
 # ---------------------------------------------------------------- hashed side
@@ -106,12 +110,22 @@ def idf_from_doc_freq(
     return doc_freq.crossJoin(F.broadcast(n)).withColumn("idf", idf).drop("n")
 
 
-def bucket_idf(
-    counts: DataFrame, n: DataFrame, min_doc_freq: int = MIN_DOC_FREQ
+def hashed_idf(
+    df: DataFrame, text: str, num_buckets: int = NUM_BUCKETS, min_doc_freq: int = MIN_DOC_FREQ
 ) -> DataFrame:
-    """(bucket, doc_freq, idf) from (key..., bucket, count) rows."""
-    doc_freq = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
-    return idf_from_doc_freq(doc_freq, n, min_doc_freq).select("bucket", "doc_freq", "idf")
+    """(bucket, doc_freq, idf) of the whitespace tokens of all texts, from one scan.
+
+    Each task keeps one vector as wide as the buckets, in which it counts the rows with
+    each bucket, and the number of its rows.  Tasks are summed in ``IDF_PARTS`` parts first.
+    """
+    tf = hashed_counts(whitespace_tokens(df, text, "_w"), "_w", "_tf", num_buckets).select("_tf")
+    part = F.pmod(F.spark_partition_id(), F.lit(IDF_PARTS))
+    summed = tf.groupBy(part.alias("_p")).agg(Summarizer.metrics("count", "numNonZeros").summary(F.col("_tf")).alias("_s"))
+    held = summed.select(F.col("_s.count").alias("_n"), F.posexplode(vector_to_array("_s.numNonZeros")).alias("bucket", "_d"))
+    # Every part has a row for every bucket, so each bucket's rows add up to all rows.
+    counts = held.groupBy("bucket").agg(F.sum("_n").alias("_n"), F.sum("_d").cast("bigint").alias("doc_freq")).filter("doc_freq > 0")
+    idf = F.log((F.col("_n") + 1.0) / (F.col("doc_freq") + 1.0))
+    return counts.select("bucket", "doc_freq", F.when(F.col("doc_freq") >= min_doc_freq, idf).otherwise(F.lit(0.0)).alias("idf"))
 
 
 def hashed_feature_pipeline(

@@ -16,6 +16,7 @@ space, reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -38,6 +39,8 @@ RIDGE_TOL = 1e-10
 TRAIN_ROWS_PER_TASK = 100_000
 # Newton passes emit one Hessian per task, so their tasks take more rows.
 NEWTON_ROWS_PER_TASK = 1_000_000
+# Fits that share the solver's passes; a task holds a Hessian for each.
+RIDGES_AT_ONCE = 4
 
 
 def fit_unregularised(
@@ -78,22 +81,40 @@ def fit_ridge(
     ``max_iter`` caps the Newton steps; the solve stops earlier once the
     largest step falls below ``tol`` relative to the largest weight.
     """
+    return fit_ridges(train, [c], features, label, max_iter, tol)[0]
+
+
+def fit_ridges(
+    train: DataFrame,
+    cs: Sequence[float],
+    features: str = "features",
+    label: str = "label",
+    max_iter: int | None = None,
+    tol: float = RIDGE_TOL,
+) -> list[RidgeFit]:
+    """One ridge fit per C, as ``fit_ridge`` makes them, from the same passes over the rows.
+
+    ``RIDGES_AT_ONCE`` fits share a pass, which bounds what a task holds.
+    """
     data, n = training_rows(train, features, label, NEWTON_ROWS_PER_TASK)
+    results: list[newton.NewtonResult] = []
     try:
         if n == 0:
             raise ValueError("no training rows")
         width = int(data.select(features).first()[0].size)
         rows = newton.sparse_rows(data, features, label).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            res = newton.fit(rows, width, c, max_iter or RIDGE_MAX_ITER, tol)
-            if max_iter is None and not res.converged:
-                raise ArithmeticError(f"the ridge fit did not converge in {RIDGE_MAX_ITER} steps")
+            for start in range(0, len(cs), RIDGES_AT_ONCE):
+                results += newton.fit(rows, width, cs[start : start + RIDGES_AT_ONCE], max_iter or RIDGE_MAX_ITER, tol)
         finally:
             rows.unpersist()
     finally:
         data.unpersist()
-    model = LinearModel(Vectors.dense(res.coefficients.tolist()), res.intercept)
-    return RidgeFit(model, n, res.iterations)
+    if max_iter is None and not all(res.converged for res in results):
+        raise ArithmeticError(f"the ridge fit did not converge in {RIDGE_MAX_ITER} steps")
+    return [
+        RidgeFit(LinearModel(Vectors.dense(res.coefficients.tolist()), res.intercept), n, res.iterations) for res in results
+    ]
 
 
 def training_rows(

@@ -17,7 +17,7 @@ from revlens.operators import prepare
 from revlens.operators.features import (
     MIN_DOC_FREQ,
     NUM_BUCKETS,
-    bucket_idf,
+    hashed_idf,
     hashed_term_counts,
     label_index,
     term_count_rows,
@@ -297,12 +297,6 @@ def hashed_term_counts_job(
     return hashed_term_counts(long_texts(spark, data_dir), LONG_KEYS, "Review", num_buckets)
 
 
-def _idf_table(texts: DataFrame, num_buckets: int, min_doc_freq: int):
-    counts = hashed_term_counts(texts, LONG_KEYS, "Review", num_buckets)
-    n = texts.agg(F.count(F.lit(1)).alias("n"))
-    return counts, bucket_idf(counts, n, min_doc_freq)
-
-
 def idf_min_doc_freq(
     spark: SparkSession,
     data_dir: str,
@@ -310,8 +304,7 @@ def idf_min_doc_freq(
     min_doc_freq: int = MIN_DOC_FREQ,
 ) -> DataFrame:
     """(bucket, doc_freq, idf) over all texts; idf 0 for buckets in fewer than 5 texts."""
-    _, idf = _idf_table(long_texts(spark, data_dir), num_buckets, min_doc_freq)
-    return idf
+    return hashed_idf(long_texts(spark, data_dir), "Review", num_buckets, min_doc_freq)
 
 
 def hashed_features(
@@ -326,7 +319,8 @@ def hashed_features(
     it is broadcast to the count rows.
     """
     texts = long_texts(spark, data_dir)
-    counts, idf = _idf_table(texts, num_buckets, min_doc_freq)
+    counts = hashed_term_counts(texts, LONG_KEYS, "Review", num_buckets)
+    idf = hashed_idf(texts, "Review", num_buckets, min_doc_freq)
     joined = counts.join(F.broadcast(idf.select("bucket", "idf")), "bucket", "inner")
     return joined.select(*LONG_KEYS, "bucket", (F.col("count") * F.col("idf")).alias("weight"))
 

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml.linalg import Vectors
 
-from revlens.operators.models import fit_ridge, score
+from revlens.operators.models import fit_ridge, fit_ridges, score
 
 
 def newton_ridge(x, y, c=1.0, steps=30):
@@ -64,3 +64,14 @@ def test_ridge_fit_on_sparse_rows_with_empty_rows(spark):
     assert np.allclose(fit.model.coefficients.toArray(), w, atol=1e-8)
     assert abs(fit.model.intercept - b) < 1e-8
     assert fit.rows == n
+
+
+def test_penalties_solved_together_equal_separate_fits(spark):
+    rng = np.random.default_rng(4)
+    x = rng.random((200, 6)) * (rng.random((200, 6)) < 0.5)
+    y = (rng.random(200) < 1 / (1 + np.exp(3 - 5 * x[:, 0]))).astype(float)
+    df = spark.createDataFrame([(Vectors.dense(row.tolist()), float(v)) for row, v in zip(x, y)], ["features", "label"])
+    penalties = [0.01, 0.1, 1.0, 10.0, 1000.0]
+    for c, fit in zip(penalties, fit_ridges(df, penalties)):
+        w, b = newton_ridge(x, y, c)
+        assert np.allclose(fit.model.coefficients.toArray(), w, atol=1e-7) and abs(fit.model.intercept - b) < 1e-7
