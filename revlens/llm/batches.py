@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -26,3 +27,13 @@ def rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(SETTING, before)
+
+
+def hand_over_few_texts(spark: SparkSession) -> None:
+    """For the rest of the session, hand over at most ``TEXTS`` rows at once, also to functions that run later."""
+    spark.conf.set(SETTING, str(min(TEXTS, int(spark.conf.get(SETTING)))))
+
+
+def give_memory_back() -> None:
+    """Return what Arrow keeps of a finished task's batches to the system; Spark's workers live on."""
+    pa.default_memory_pool().release_unused()

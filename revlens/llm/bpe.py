@@ -150,8 +150,9 @@ def merge_bytes(piece: bytes, rank_of: dict[bytes, int]) -> list[int]:
 class Encoder:
     """Encodes texts, remembering the ids of recent pieces."""
 
-    def __init__(self, whole: WholeTokens, pattern: str = SPLIT_PATTERN):
+    def __init__(self, whole: WholeTokens, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED_PIECES):
         self.whole = whole
+        self.remembered = remembered
         self.rank_of = {token: rank for rank, token in enumerate(whole.tokens)}
         self.pattern = regex.compile(pattern)
         self.known: dict[str, bytes] = {}
@@ -159,7 +160,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of one text, as packed 32-bit integers."""
-        if len(self.known) > REMEMBERED_PIECES:
+        if len(self.known) > self.remembered:
             self.older, self.known = self.known, {}
         pieces = self.pattern.findall(text)
         new = set(pieces).difference(self.known)
@@ -178,15 +179,18 @@ class Encoder:
             known[piece] = b"".join(map(PACKED, ids))
 
 
-def encoder(spark: SparkSession, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN):
+def encoder(
+    spark: SparkSession, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED_PIECES
+):
     """A function from a text column to a column of token ids (array<int>).
 
+    A worker remembers up to twice ``remembered`` pieces: fewer save memory and cost time.
     The rank file is read here once and its tokens, a fixed vocabulary, are
     broadcast.
     """
     whole = WholeTokens(read_ranks(ranks_path or default_ranks_path()))
     # One encoder serves all tasks of a worker process, with what it remembers.
-    shared = spark.sparkContext.broadcast(Encoder(whole, pattern))
+    shared = spark.sparkContext.broadcast(Encoder(whole, pattern, remembered))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

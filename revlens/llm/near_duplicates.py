@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.batches import GROUPS, TEXTS, rows_at_once
+from revlens.llm.batches import GROUPS, TEXTS, give_memory_back, rows_at_once
 from revlens.llm.components import connected_components
 from revlens.llm.membership import may_be_in
 from revlens.session import fresh_dir
@@ -81,6 +81,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE_TEXTS):
             yield batch.slice(start, SLICE_TEXTS)
+    give_memory_back()
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -329,6 +330,7 @@ def open_groups(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame
                 links.append(joining_links(*sides, percent))
             a, b = np.concatenate(links).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        give_memory_back()
 
     rows = (
         pairs.join(members.select(F.col("group").alias("one"), F.col("members").alias("left")), "one")
