@@ -1,5 +1,8 @@
 """Prepare a training corpus: from raw documents to token ids, in five stages.
 
+Stages hand whole texts to Python in small batches, which they set for the session, so that
+they fit beside each other into executors of a few gigabytes.
+
 Every stage takes (spark, docs, folder of source tables), works on all that the
 stage before it kept, and returns a DataFrame; all but the last return the
 columns of the documents.  ``run`` stores each stage's result before the next
@@ -11,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, credentials, language, mixing, near_duplicates
+from revlens.llm import batches, bpe, credentials, language, mixing, near_duplicates
 from revlens.session import fresh_dir
 from revlens.sources.tables import read_table
 
+#: Pieces of texts whose token ids a worker keeps.
+REMEMBERED_PIECES = 40_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those with no word in a script of a known language.
@@ -22,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Texts that mix known languages stay.  If no document says its language, none
     is known, and all documents with letters stay.
     """
+    batches.hand_over_few_texts(spark)
     model = language.fit(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
@@ -46,7 +53,9 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to exactly that text."""
-    rows = docs.select("doc_id", "source", "text", bpe.encoder(spark)("text").alias("ids"))
+    batches.hand_over_few_texts(spark)
+    encode = bpe.encoder(spark, remembered=REMEMBERED_PIECES)
+    rows = docs.select("doc_id", "source", "text", encode("text").alias("ids"))
     return rows.select(
         "doc_id", "source", "ids", F.size("ids").cast("bigint").alias("n_tokens"),
         (bpe.decoder(spark)("ids") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"),
