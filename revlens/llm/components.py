@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Links of one task of a round; each is two numbers, so these take 16 MB.
+TASK_LINKS = 1 << 20
+
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
     """(node, least): the smallest of each node and its neighbours."""
@@ -21,6 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
     links = links.filter("node <> other").distinct().checkpoint()
+    # Rounds hardly change the number of links, so they need no more tasks and files than these fill.
+    tasks = max(1, math.ceil(links.count() / TASK_LINKS))
     seen = None
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
@@ -36,6 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             smaller.unionByName(least.select("node", F.col("least").alias("other")))
             .filter("node <> other")
             .distinct()
+            .coalesce(tasks)
             .checkpoint()
         )
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
