@@ -171,9 +171,15 @@ def test_pipeline_keeps_one_clean_document_of_each_group(spark, folder, rows, to
     texts = {row[0]: row[1] for row in rows["documents"]}
     # The copies of document 5 and the texts without letters are gone.
     assert found and not {r.doc_id for r in found} & {300, 301, 302, 303, 304, 305}
+    whole = 0
     for row in found:
         text = texts[row.doc_id].replace("password = abcdefgh99", "[SECRET]")
-        assert row.round_trip and row.ids == tokens.encode_ordinary(text) and row.n_tokens == len(row.ids)
+        taken = tokens.decode(row.ids)
+        assert row.round_trip and row.ids == tokens.encode_ordinary(taken) and row.n_tokens == len(row.ids)
+        # The mix cuts the few documents at which a run of blocks begins or ends; a run may go on at the text's start.
+        assert taken == text or taken in text + text
+        whole += taken == text
+    assert whole >= len(found) - 2 * len({r.source for r in found})
 
 
 @pytest.mark.parametrize("job", JOBS)
