@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.few_files import checkpoint_rows
+
 #: Links of one task of a round; each is two numbers, so these take 16 MB.
 TASK_LINKS = 1 << 20
 
@@ -25,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     few rounds are needed; every round is cut from the last by a checkpoint.
     """
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    links = links.filter("node <> other").distinct().checkpoint()
+    links = checkpoint_rows(links.filter("node <> other").distinct())
     # Rounds hardly change the number of links, so they need no more tasks and files than these fill.
     tasks = max(1, math.ceil(links.count() / TASK_LINKS))
     seen = None

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.batches import GROUPS, TEXTS, give_memory_back, rows_at_once
 from revlens.llm.components import connected_components
+from revlens.llm.few_files import checkpoint_rows
 from revlens.llm.membership import may_be_in
 from revlens.session import fresh_dir
 
@@ -46,6 +47,8 @@ COMMON_COUNT = 2
 COMMON_SHINGLES = 1 << 16
 #: Shingles of all members of a group together; a longer text is alone in its group.
 GROUP_SHINGLES = 1 << 16
+#: Bytes of the members' bitmaps in one stored file of groups.
+UNION_FILE_BYTES = 1 << 24
 #: Parts in which a crowd of similar texts looks up into how many groups it is dealt.
 CROWD_PARTS = 16
 
@@ -199,8 +202,11 @@ def partition_groups(sets: DataFrame) -> DataFrame:
     return rows.withColumn("group", F.xxhash64("least", "step", dealt)).drop("part")
 
 
-def store_unions(groups: DataFrame) -> DataFrame:
-    """(group, maps, union): the bitmaps of each group's members, and of all their shingles together."""
+def store_unions(groups: DataFrame, size: int) -> DataFrame:
+    """(group, maps, union): the bitmaps of each group's members, and of all their shingles together.
+
+    ``size`` is about how many bytes the members' bitmaps take; it sets the number of files.
+    """
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,7 +216,7 @@ def store_unions(groups: DataFrame) -> DataFrame:
     maps = groups.groupBy("group").agg(F.collect_list(F.struct("n_shingles", "bits")).alias("maps"))
     schema = "group bigint, maps array<struct<n_shingles: bigint, bits: binary>>, union binary"
     store = fresh_dir(groups.sparkSession, "group-unions")
-    maps.mapInArrow(unite, schema).write.parquet(store)
+    maps.coalesce(math.ceil(size / UNION_FILE_BYTES) or 1).mapInArrow(unite, schema).write.parquet(store)
     return groups.sparkSession.read.parquet(store)
 
 
@@ -338,7 +344,7 @@ def open_groups(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame
         .select("left", "right")
     )
     with rows_at_once(pairs.sparkSession, GROUPS):
-        return rows.mapInArrow(compare, "a bigint, b bigint").checkpoint()
+        return checkpoint_rows(rows.mapInArrow(compare, "a bigint, b bigint"))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -359,14 +365,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     groups = partition_groups(worded.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "content"]))
 
     same = Window.partitionBy("shingle")
-    matrix = (
+    matrix = checkpoint_rows(
         groups.select(F.explode("leading").alias("shingle"), "group", "step")
         .withColumn("low", F.min("group").over(same))
         .withColumn("high", F.max("group").over(same))
         .filter("low < high")
         .select("shingle", "group", "step")
         .distinct()
-        .checkpoint()
     )
     one, two = matrix.alias("one"), matrix.alias("two")
     routed = one.join(
@@ -376,11 +381,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         & (F.abs(F.col("one.step") - F.col("two.step")) <= 1),
     ).select(F.col("one.group").alias("one"), F.col("two.group").alias("two"))
     crowded = groups.groupBy("group").count().filter("count > 1").select(F.col("group").alias("one"), F.col("group").alias("two"))
+    size = sets.agg(F.sum(F.length("bits"))).first()[0] or 0
     with rows_at_once(spark, GROUPS):
-        pairs = bound_groups(routed.distinct(), store_unions(groups), percent).unionByName(crowded).checkpoint()
+        pairs = checkpoint_rows(bound_groups(routed.distinct(), store_unions(groups, size), percent).unionByName(crowded))
 
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("group")).distinct()
-    chosen = groups.select("doc_id", F.col("doc_id").alias("part"), "group").join(wanted, "group", "left_semi").checkpoint()
+    chosen = checkpoint_rows(groups.select("doc_id", F.col("doc_id").alias("part"), "group").join(wanted, "group", "left_semi"))
     components = connected_components(open_groups(pairs, group_members(docs, chosen, width), percent))
     of_class = classes.join(components, F.col("first") == F.col("node"), "left").select(
         "content", F.coalesce("component", "first").alias("component_id")
@@ -399,7 +405,7 @@ def keep_first_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80)
     found = similar_documents(docs, width, percent).groupBy("doc_id").agg(
         F.max(F.col("component_id") == F.col("doc_id")).alias("first"), F.count(F.lit(1)).alias("rows")
     )
-    touched = found.filter("not first or rows > 1").select("doc_id", "first").checkpoint()
+    touched = checkpoint_rows(found.filter("not first or rows > 1").select("doc_id", "first"))
     near = may_be_in(touched.select("doc_id"), "doc_id")
     rest = docs.filter(near).join(touched.filter("not first"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
     return docs.filter(~near).unionByName(rest.select(*[F.col(f"`{c}`") for c in docs.columns]))
