@@ -6,9 +6,11 @@ shingle.  Every group is stored with its members' shingles as bitmaps, and with
 union of these.  The matrix holds, for each leading shingle of a text (see Routing),
 the groups with such texts.
 
-1. Routing: two sets that are similar enough share a shingle among the first few
+1. Routing: two sets that are similar enough share shingles among the first few
    of each in one fixed order of all shingles, so only those enter the matrix.
-   Common shingles come last in that order, so boilerplate routes nothing.
+   Common shingles come last in that order, so boilerplate routes nothing.  The
+   longer the texts, the more of these shingles two groups must share: texts
+   that only quote the same phrase are told apart here, by numbers alone.
 2. Bound: a text can only match inside a group if enough of its shingles occur
    in the group's union.  Texts and unions are first compared as small bitmaps:
    a bit that only the text has is a shingle that the union lacks.
@@ -49,6 +51,8 @@ COMMON_SHINGLES = 1 << 16
 GROUP_SHINGLES = 1 << 16
 #: Bytes of the members' bitmaps in one stored file of groups.
 UNION_FILE_BYTES = 1 << 24
+#: Similar sets share one leading shingle, and one more for each so many of their common shingles.
+SHINGLES_PER_SHARED = 32
 #: Parts in which a crowd of similar texts looks up into how many groups it is dealt.
 CROWD_PARTS = 16
 
@@ -115,14 +119,20 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return top.column("shingle").to_numpy()[::-1].view(np.uint64).copy()
 
 
+def shared_leading(size: int, percent: int) -> int:
+    """How many leading shingles a set of that size shares with a similar one that is no smaller."""
+    return 1 + size * percent // (100 * SHINGLES_PER_SHARED)
+
+
 def leading_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles of which a similar enough set must share at least one.
+    """The shingles of which a similar enough set must share some among its own leading ones.
 
     A set of n shingles can miss at most n - ceil(n * percent / 100) of them in
-    a similar one, so one more than that is enough.
+    a similar one.  With k more than that, two similar sets share k at least; where
+    their k differ, the smaller one.
     """
     size = len(shingles)
-    count = size - -(-size * percent // 100) + 1
+    count = size - -(-size * percent // 100) + shared_leading(size, percent)
     if not len(common):
         return shingles[:count]
     place = np.minimum(np.searchsorted(common[:, 0], shingles), len(common) - 1)
@@ -156,7 +166,7 @@ def may_match(maps: np.ndarray, sizes: np.ndarray, union: np.ndarray, percent: i
 
 
 def describe_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, content, least, step, bits, leading): one row per document, whole texts read."""
+    """(doc_id, n_shingles, content, least, step, bits, leading, shared): one row per document, whole texts read."""
     order = np.argsort(common, kind="stable")
     shared = docs.sparkSession.sparkContext.broadcast(np.column_stack([common[order], order.astype(np.uint64)]))
 
@@ -173,13 +183,14 @@ def describe_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int)
                     pa.array([size_step(len(s), percent) if len(s) else None for s in sets], pa.int32()),
                     pa.array([bitmap(s, percent) if len(s) else None for s in sets], pa.binary()),
                     pa.array(leading, pa.list_(pa.int64())),
+                    pa.array([shared_leading(len(s), percent) for s in sets], pa.int32()),
                 ],
-                ["doc_id", "n_shingles", "content", "least", "step", "bits", "leading"],
+                ["doc_id", "n_shingles", "content", "least", "step", "bits", "leading", "shared"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
         describe,
-        "doc_id bigint, n_shingles bigint, content binary, least bigint, step int, bits binary, leading array<bigint>",
+        "doc_id bigint, n_shingles bigint, content binary, least bigint, step int, bits binary, leading array<bigint>, shared int",
     )
 
 
@@ -202,6 +213,33 @@ def partition_groups(sets: DataFrame) -> DataFrame:
     return rows.withColumn("group", F.xxhash64("least", "step", dealt)).drop("part")
 
 
+def routed_groups(groups: DataFrame) -> DataFrame:
+    """The pairs of groups (one, two) that have as many leading shingles in common as similar members would.
+
+    Texts that only quote a phrase go here, before bitmaps or texts are shuffled for a pair;
+    their pairs grow with the square of the number of texts.
+    """
+    same = Window.partitionBy("shingle")
+    matrix = checkpoint_rows(
+        groups.select(F.explode("leading").alias("shingle"), "group", "step", "shared")
+        .withColumn("low", F.min("group").over(same))
+        .withColumn("high", F.max("group").over(same))
+        .filter("low < high")
+        .groupBy("shingle", "group", "step")
+        .agg(F.min("shared").alias("shared"))
+    )
+    one, two = matrix.alias("one"), matrix.alias("two")
+    meeting = one.join(
+        two,
+        (F.col("one.shingle") == F.col("two.shingle"))
+        & (F.col("one.group") < F.col("two.group"))
+        & (F.abs(F.col("one.step") - F.col("two.step")) <= 1),
+    ).groupBy(F.col("one.group").alias("one"), F.col("two.group").alias("two"))
+    return meeting.agg(
+        F.count(F.lit(1)).alias("common"), F.min(F.least("one.shared", "two.shared")).alias("least")
+    ).filter("common >= least").select("one", "two")
+
+
 def store_unions(groups: DataFrame, size: int) -> DataFrame:
     """(group, maps, union): the bitmaps of each group's members, and of all their shingles together.
 
@@ -364,26 +402,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     first = classes.select(F.col("first").alias("doc_id")).distinct()
     groups = partition_groups(worded.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "content"]))
 
-    same = Window.partitionBy("shingle")
-    matrix = checkpoint_rows(
-        groups.select(F.explode("leading").alias("shingle"), "group", "step")
-        .withColumn("low", F.min("group").over(same))
-        .withColumn("high", F.max("group").over(same))
-        .filter("low < high")
-        .select("shingle", "group", "step")
-        .distinct()
-    )
-    one, two = matrix.alias("one"), matrix.alias("two")
-    routed = one.join(
-        two,
-        (F.col("one.shingle") == F.col("two.shingle"))
-        & (F.col("one.group") < F.col("two.group"))
-        & (F.abs(F.col("one.step") - F.col("two.step")) <= 1),
-    ).select(F.col("one.group").alias("one"), F.col("two.group").alias("two"))
     crowded = groups.groupBy("group").count().filter("count > 1").select(F.col("group").alias("one"), F.col("group").alias("two"))
     size = sets.agg(F.sum(F.length("bits"))).first()[0] or 0
     with rows_at_once(spark, GROUPS):
-        pairs = checkpoint_rows(bound_groups(routed.distinct(), store_unions(groups, size), percent).unionByName(crowded))
+        pairs = checkpoint_rows(bound_groups(routed_groups(groups), store_unions(groups, size), percent).unionByName(crowded))
 
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("group")).distinct()
     chosen = checkpoint_rows(groups.select("doc_id", F.col("doc_id").alias("part"), "group").join(wanted, "group", "left_semi"))

@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from revlens.llm import circulant_minhash
+from revlens.llm import circulant_minhash, near_duplicates
 from revlens.llm.near_duplicates import shingle_set
 
 
@@ -87,3 +87,18 @@ def test_a_very_long_text_and_an_empty_table(spark):
     assert found_groups(spark, rows, 5, 80) == [(1, 299_996, 1), (2, 299_997, 1), (3, 1, 3)]
     none = spark.range(0).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     assert circulant_minhash.near_duplicate_groups(none).count() == 0
+
+
+def test_texts_that_only_quote_a_passage_are_not_routed_together(spark):
+    rng = random.Random(8)
+    passage = " ".join(f"quoted{i}" for i in range(30))
+    texts = [" ".join([*(f"w{rng.random()}" for _ in range(170)), passage]) for _ in range(40)]
+    copy = texts[0].replace("quoted0 ", "other ")
+    docs = spark.createDataFrame(list(enumerate([*texts, copy])), "doc_id bigint, text string")
+    # Without a list of common shingles, only the number of those in common tells the texts apart.
+    sets = near_duplicates.describe_sets(docs, np.empty(0, np.uint64), 4, 85)
+    groups = near_duplicates.partition_groups(sets).persist()
+    own = {r["group"]: r["doc_id"] for r in groups.select("group", "doc_id").collect()}
+    met = {frozenset((own[r["one"]], own[r["two"]])) for r in near_duplicates.routed_groups(groups).collect()}
+    groups.unpersist()
+    assert met <= {frozenset((0, len(texts)))}
