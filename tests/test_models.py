@@ -75,3 +75,15 @@ def test_penalties_solved_together_equal_separate_fits(spark):
     for c, fit in zip(penalties, fit_ridges(df, penalties)):
         w, b = newton_ridge(x, y, c)
         assert np.allclose(fit.model.coefficients.toArray(), w, atol=1e-7) and abs(fit.model.intercept - b) < 1e-7
+
+
+def test_ridge_fit_needs_no_matrix_of_the_squared_width(spark):
+    width = 100_000
+    rows = [(Vectors.sparse(width, {i % 7: 1.0, width - 1 - i % 11: 0.5}), float(i % 3 == 0)) for i in range(60)]
+    fits = fit_ridges(spark.createDataFrame(rows, ["features", "label"]), [0.1, 10.0])
+    used = [*range(7), *range(width - 11, width)]
+    x = np.array([v.toArray()[used] for v, _ in rows])
+    for c, fit in zip([0.1, 10.0], fits):
+        w, b = newton_ridge(x, np.array([y for _, y in rows]), c)
+        assert np.allclose(fit.model.coefficients.toArray()[used], w, atol=1e-6)
+        assert abs(fit.model.intercept - b) < 1e-6
