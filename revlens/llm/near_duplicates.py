@@ -53,8 +53,6 @@ GROUP_SHINGLES = 1 << 16
 UNION_FILE_BYTES = 1 << 24
 #: Similar sets share one leading shingle, and one more for each so many of their common shingles.
 SHINGLES_PER_SHARED = 32
-#: Parts in which a crowd of similar texts looks up into how many groups it is dealt.
-CROWD_PARTS = 16
 
 #: Texts whose shingle sets a worker holds at once.
 SLICE_TEXTS = 500
@@ -124,6 +122,11 @@ def shared_leading(size: int, percent: int) -> int:
     return 1 + size * percent // (100 * SHINGLES_PER_SHARED)
 
 
+def fewest_leading(size: int, percent: int) -> int:
+    """How many leading shingles a set of that size shares with any similar one, also a smaller one."""
+    return shared_leading(-(-size * percent // 100), percent)
+
+
 def leading_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """The shingles of which a similar enough set must share some among its own leading ones.
 
@@ -166,7 +169,7 @@ def may_match(maps: np.ndarray, sizes: np.ndarray, union: np.ndarray, percent: i
 
 
 def describe_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, content, least, step, bits, leading, shared): one row per document, whole texts read."""
+    """(doc_id, n_shingles, content, least, step, bits, leading, shared, fewest): one row per document, whole texts read."""
     order = np.argsort(common, kind="stable")
     shared = docs.sparkSession.sparkContext.broadcast(np.column_stack([common[order], order.astype(np.uint64)]))
 
@@ -184,13 +187,14 @@ def describe_sets(docs: DataFrame, common: np.ndarray, width: int, percent: int)
                     pa.array([bitmap(s, percent) if len(s) else None for s in sets], pa.binary()),
                     pa.array(leading, pa.list_(pa.int64())),
                     pa.array([shared_leading(len(s), percent) for s in sets], pa.int32()),
+                    pa.array([fewest_leading(len(s), percent) for s in sets], pa.int32()),
                 ],
-                ["doc_id", "n_shingles", "content", "least", "step", "bits", "leading", "shared"],
+                ["doc_id", "n_shingles", "content", "least", "step", "bits", "leading", "shared", "fewest"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
         describe,
-        "doc_id bigint, n_shingles bigint, content binary, least bigint, step int, bits binary, leading array<bigint>, shared int",
+        "doc_id bigint, n_shingles bigint, content binary, least bigint, step int, bits binary, leading array<bigint>, shared int, fewest int",
     )
 
 
@@ -200,34 +204,42 @@ def partition_groups(sets: DataFrame) -> DataFrame:
     Sets with one smallest shingle and about one size belong together; a crowd
     is dealt into several groups.
     """
-    # A crowd looks up its number of groups in several parts, so that no task gets it whole.
-    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CROWD_PARTS)).cast("int")
+    # At most one crowd for each ``GROUP_SHINGLES``, so they are sent to the sets, which are not shuffled for them.
     crowds = (
         sets.groupBy("least", "step")
         .agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("groups"))
         .filter("groups > 1")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CROWD_PARTS - 1))))
     )
     dealt = F.pmod(F.xxhash64("doc_id"), F.coalesce("groups", F.lit(1)))
-    rows = sets.withColumn("part", part).join(crowds, ["least", "step", "part"], "left")
-    return rows.withColumn("group", F.xxhash64("least", "step", dealt)).drop("part")
+    return sets.join(F.broadcast(crowds), ["least", "step"], "left").withColumn("group", F.xxhash64("least", "step", dealt))
 
 
-def routed_groups(groups: DataFrame) -> DataFrame:
-    """The pairs of groups (one, two) that have as many leading shingles in common as similar members would.
+def shared_rows(groups: DataFrame) -> DataFrame:
+    """(shingle, group, step, shared): the leading shingles that several groups have.
 
-    Texts that only quote a phrase go here, before bitmaps or texts are shuffled for a pair;
-    their pairs grow with the square of the number of texts.
+    Groups that have too few of them in common with all others together are left out.
     """
-    same = Window.partitionBy("shingle")
-    matrix = checkpoint_rows(
-        groups.select(F.explode("leading").alias("shingle"), "group", "step", "shared")
+    same, own = Window.partitionBy("shingle"), Window.partitionBy("group")
+    return checkpoint_rows(
+        groups.select(F.explode("leading").alias("shingle"), "group", "step", "shared", "fewest")
         .withColumn("low", F.min("group").over(same))
         .withColumn("high", F.max("group").over(same))
         .filter("low < high")
         .groupBy("shingle", "group", "step")
-        .agg(F.min("shared").alias("shared"))
+        .agg(F.min("shared").alias("shared"), F.min("fewest").alias("fewest"))
+        .withColumn("enough", F.count(F.lit(1)).over(own) >= F.min("fewest").over(own))
+        .filter("enough")
+        .select("shingle", "group", "step", "shared")
     )
+
+
+def routed_groups(groups: DataFrame) -> DataFrame:
+    """The pairs of groups (one, two) that have as many leading shingles in common as similar members would.
+
+    Texts that only quote a phrase go here, before bitmaps or texts are shuffled for a pair;
+    their pairs grow with the square of the number of texts.
+    """
+    matrix = shared_rows(groups)
     one, two = matrix.alias("one"), matrix.alias("two")
     meeting = one.join(
         two,
@@ -400,12 +412,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     worded = sets.filter("n_shingles > 0")
     classes = worded.groupBy("content").agg(F.min("doc_id").alias("first"))
     first = classes.select(F.col("first").alias("doc_id")).distinct()
-    groups = partition_groups(worded.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "content"]))
+    # Leading shingles are the bulk of these rows, so copies are left out of them where they are read; a few may stay.
+    routes = partition_groups(worded.filter(may_be_in(first, "doc_id")))
+    groups = routes.drop("leading").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "content"])
 
     crowded = groups.groupBy("group").count().filter("count > 1").select(F.col("group").alias("one"), F.col("group").alias("two"))
     size = sets.agg(F.sum(F.length("bits"))).first()[0] or 0
     with rows_at_once(spark, GROUPS):
-        pairs = checkpoint_rows(bound_groups(routed_groups(groups), store_unions(groups, size), percent).unionByName(crowded))
+        pairs = checkpoint_rows(bound_groups(routed_groups(routes), store_unions(groups, size), percent).unionByName(crowded))
 
     wanted = pairs.select(F.explode(F.array("one", "two")).alias("group")).distinct()
     chosen = checkpoint_rows(groups.select("doc_id", F.col("doc_id").alias("part"), "group").join(wanted, "group", "left_semi"))

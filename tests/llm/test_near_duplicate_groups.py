@@ -102,3 +102,13 @@ def test_texts_that_only_quote_a_passage_are_not_routed_together(spark):
     met = {frozenset((own[r["one"]], own[r["two"]])) for r in near_duplicates.routed_groups(groups).collect()}
     groups.unpersist()
     assert met <= {frozenset((0, len(texts)))}
+
+
+def test_groups_that_share_too_little_with_all_others_are_left_out_of_pairs(spark):
+    # Ten groups need four common leading shingles each; only the first two have so many.
+    leading = {g: [1, 100 + g, *([2, 3, 4] if g < 2 else [])] for g in range(10)}
+    rows = [(g, codes, 1, 4, 4) for g, codes in leading.items()]
+    groups = spark.createDataFrame(rows, "group bigint, leading array<bigint>, step int, shared int, fewest int")
+    met = near_duplicates.shared_rows(groups)
+    assert {r["group"] for r in met.collect()} == {0, 1}
+    assert [tuple(r) for r in near_duplicates.routed_groups(groups).collect()] == [(0, 1)]
