@@ -2,7 +2,9 @@
 
 import numpy as np
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
+from revlens.operators.features import VocabularyVectorizer
 from revlens.operators.models import fit_ridge, fit_ridges, score
 
 
@@ -87,3 +89,19 @@ def test_ridge_fit_needs_no_matrix_of_the_squared_width(spark):
         w, b = newton_ridge(x, np.array([y for _, y in rows]), c)
         assert np.allclose(fit.model.coefficients.toArray()[used], w, atol=1e-6)
         assert abs(fit.model.intercept - b) < 1e-6
+
+
+def test_vectorizer_reads_the_training_texts_once_to_fit(spark):
+    texts = ["red apple", "red red pear", None, "apple"]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, raw string").withColumn("text", seen.asNondeterministic()("raw"))
+    vec = VocabularyVectorizer("text", 10).fit(docs, "id")
+    assert read.value == len(texts)
+    assert vec.terms == ["apple", "nan", "pear", "red"]
+    assert np.allclose(vec.idf, np.log(5 / np.array([3, 2, 2, 3])) + 1)
