@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from revlens.operators.features import VocabularyVectorizer
+from revlens.operators.features import VocabularyVectorizer, token_totals
 from revlens.operators.models import fit_ridge, fit_ridges, score
 
 
@@ -105,3 +105,11 @@ def test_vectorizer_reads_the_training_texts_once_to_fit(spark):
     assert read.value == len(texts)
     assert vec.terms == ["apple", "nan", "pear", "red"]
     assert np.allclose(vec.idf, np.log(5 / np.array([3, 2, 2, 3])) + 1)
+
+
+def test_vocabulary_terms_are_counted_without_a_row_key(spark):
+    lists = [["red", "apple", "red"], ["red"], [], None, ["pear", "apple"]]
+    totals = token_totals(spark.createDataFrame([(t,) for t in lists], "tokens array<string>"))
+    assert {tuple(r) for r in totals.collect()} == {("red", 3, 2), ("apple", 2, 2), ("pear", 1, 1)}
+    docs = spark.createDataFrame([("red apple red",), ("red",), ("pear apple",)], "text string")
+    assert VocabularyVectorizer("text", 2).fit(docs).terms == ["apple", "red"]
