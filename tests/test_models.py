@@ -5,7 +5,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from revlens.operators.features import VocabularyVectorizer, token_totals
-from revlens.operators.models import fit_ridge, fit_ridges, score
+from revlens.operators.models import fit_ridge, fit_ridges, score, task_count
+from revlens.sources.tables import spread
 
 
 def newton_ridge(x, y, c=1.0, steps=30):
@@ -113,3 +114,16 @@ def test_vocabulary_terms_are_counted_without_a_row_key(spark):
     assert {tuple(r) for r in totals.collect()} == {("red", 3, 2), ("apple", 2, 2), ("pear", 1, 1)}
     docs = spark.createDataFrame([("red apple red",), ("red",), ("pear apple",)], "text string")
     assert VocabularyVectorizer("text", 2).fit(docs).terms == ["apple", "red"]
+
+
+def test_rows_are_dealt_evenly_also_from_more_partitions_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    # Half of the partitions have no rows, as with a file of few row groups.
+    rows = spark.range(0, 1200 * cores, 1, cores + 1).filter(f"id < {1000 * cores // 2}")
+    sizes = [n for n in spread(rows).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect() if n]
+    assert sum(sizes) == 1000 * cores // 2
+    assert len(sizes) >= 2 * cores and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
+def test_tasks_fill_every_round_of_the_cores():
+    assert [task_count(rows, 100, cores=4) for rows in (0, 1, 350, 400, 401, 801)] == [0, 1, 4, 4, 8, 12]
