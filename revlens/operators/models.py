@@ -8,7 +8,7 @@
   passes for that, so it is solved by Newton's method with preconditioned
   conjugate gradients (``revlens.operators.newton``).
 
-Training reads a persisted copy of the features (released afterwards).
+Training reads a persisted copy of its rows (released afterwards).
 Only coefficients and sums as wide as the feature space reach the driver.
 """
 
